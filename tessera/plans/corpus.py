@@ -262,6 +262,18 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_hitters(words, "word", share=0.001, error_share=0.0005)
 
 
+def write_text_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every line (one trailing CR removed) to a new text folder and read the folder back."""
+    from tessera.session import scratch_path
+    from tessera.sources.text import read_lines_back
+    from tessera.sources.text import write_text_lines as write_lines
+
+    folder = output_dir or scratch_path(spark, "text-lines")
+    lines = corpus(spark, tables_dir, ["line"]).select(strip_one_cr(F.col("line")).alias("line"))
+    write_lines(lines, folder, "line")
+    return read_lines_back(spark, folder)
+
+
 def debug_tap(spark: SparkSession, tables_dir: str, enabled: bool = False) -> DataFrame:
     """All corpus rows unchanged; each row logged once when ``enabled``."""
     rows = read_table(spark, tables_dir, TABLE, ["line_id", "path", "line_no", "line"])

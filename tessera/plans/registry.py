@@ -53,3 +53,37 @@ def registry_duplicate_cpfs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def registry_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id, nome, cpf, copies): distinct rows with their multiplicity; NULL equals NULL."""
     return registry(spark, tables_dir).groupBy("id", "nome", "cpf").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def json_lines(rows: DataFrame) -> DataFrame:
+    """Add ``json_line``: the row's values as a JSON array, in column order, without field names."""
+    from tessera.functions.text_format import json_array
+
+    values = [(F.col(f.name), f.dataType.typeName() == "string") for f in rows.schema.fields]
+    return rows.select("*", json_array(*values).alias("json_line"))
+
+
+def json_export(
+    spark: SparkSession,
+    url: str,
+    query: str,
+    output_dir: str | None = None,
+    user: str | None = None,
+    password: str | None = None,
+    driver: str | None = None,
+    debug: bool = False,
+) -> DataFrame:
+    """Run ``query`` over JDBC and render every row as a JSON array line.
+
+    With ``output_dir`` the lines are written to a new text folder. Returns the rows with their
+    ``json_line``.
+    """
+    from tessera.operators.debug import debug_tap
+    from tessera.sources.jdbc import read_jdbc_query
+    from tessera.sources.text import write_text_lines
+
+    rows = debug_tap(read_jdbc_query(spark, url, query=query, user=user, password=password, driver=driver), debug)
+    out = json_lines(rows)
+    if output_dir is not None:
+        write_text_lines(out, output_dir, "json_line")
+    return out
