@@ -90,6 +90,7 @@ FROM ({_counts(tokens_sql)}) ORDER BY n DESC, word LIMIT {k}
 
 TOP_WORDS_APOSTROPHE = _top(APOSTROPHE_TOKENS)
 TOP_WORDS_CONTRACTION = _top(CONTRACTION_TOKENS)
+TOP_WORDS_LETTERS_LINES = _top(LETTER_TOKENS)
 TOP_WORDS_LETTERS = f"""
 SELECT string_agg(line || chr(10), '' ORDER BY rank) AS block FROM ({_top(LETTER_TOKENS)}) HAVING count(*) > 0
 """

@@ -17,3 +17,7 @@ FROM registry_rows WHERE cpf IS NOT NULL GROUP BY cpf HAVING count(*) >= 2
 REGISTRY_DISTINCT_ROWS = """
 SELECT id, nome, cpf, CAST(count(*) AS BIGINT) AS copies FROM registry_rows GROUP BY id, nome, cpf
 """
+
+READ_JDBC_QUERY = "SELECT nome, cpf FROM registry_rows"
+
+READ_JDBC_PARTITIONED = "SELECT id, nome, cpf FROM registry_rows"
