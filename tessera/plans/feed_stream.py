@@ -15,7 +15,7 @@ from tessera.operators.aggregate import top_k_per_group, words_by_count
 from tessera.operators.tokens import explode_tokens
 from tessera.session import scratch_path
 from tessera.sources.messages import table_stream
-from tessera.streaming import dedup, ranking, upsert
+from tessera.streaming import dedup, live, ranking, upsert
 from tessera.streaming.runner import end_marker, run_available
 from tessera.streaming.windowed import start_parquet, windowed_word_counts
 
@@ -98,3 +98,20 @@ def windowed_top_words(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     ).trigger(availableNow=True).start()
     run_available(query)
     return spark.read.parquet(out).select("window_start", "rank", "word", "n")
+
+
+def stream_word_count_live(spark: SparkSession, tables_dir: str, idle: str = "2 seconds") -> DataFrame:
+    """Live windowed word counts whose windows close when the watermark passes or when idle.
+
+    Runs on a processing-time trigger until the input is read and every window has closed.
+    Columns: window_start, window_end, word, n, closed_by ("watermark" or "idle").
+    """
+    stream = table_stream(spark, tables_dir, TABLE)
+    counts = live.live_windowed_word_counts(stream, "10 seconds", idle=idle, delay=MAX_LAG)
+    out, ckpt = scratch_path(spark, "live-out"), scratch_path(spark, "live-ckpt")
+    query = (
+        counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ckpt)
+        .trigger(processingTime="1 second").start(out)
+    )
+    live.run_until_drained(query)
+    return spark.read.parquet(out)

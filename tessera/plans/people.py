@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text_format as tf
 from tessera.functions import unicode as uni
-from tessera.functions.records import person_columns, strip_one_cr
+from tessera.functions.records import TOO_FEW_FIELDS, person_columns, strip_one_cr
 from tessera.functions.tokenize import strip_whitespace
 from tessera.operators.aggregate import count_distinct_keys
 from tessera.plans.tables import read_spread
