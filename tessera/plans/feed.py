@@ -97,6 +97,12 @@ def late_rows(spark: SparkSession, tables_dir: str, delay_seconds: float = 0.0)
     return mark_late(df, "publish_ts", "ingest_ts", WINDOW_SECONDS, delay_seconds)
 
 
+def delivery_lateness(spark: SparkSession, tables_dir: str, delay_seconds: float = 0.0) -> DataFrame:
+    """(msg_id, subscription, publish_ts, ingest_ts, window_end, watermark, late) for every delivery."""
+    marked = late_rows(spark, tables_dir, delay_seconds)
+    return marked.select("msg_id", "subscription", "publish_ts", "ingest_ts", "window_end", "watermark", "late")
+
+
 def late_message_audit(spark: SparkSession, tables_dir: str, delay_seconds: float = 0.0) -> DataFrame:
     """(msg_id, subscription, publish_ts, ingest_ts, window_end, watermark) of every late delivery."""
     marked = late_rows(spark, tables_dir, delay_seconds)
@@ -136,14 +142,14 @@ def first_deliveries(df: DataFrame) -> DataFrame:
     )
 
 
-def stream_top_words_final(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def message_top_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """(rank, word, n): the k most frequent space tokens over every delivery."""
     words = explode_tokens(messages(spark, tables_dir, ["data"]).select(payload().alias("line")), "space", token_col="word")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return top_k(counts, k, words_by_count()).select("rank", "word", "n")
 
 
-def windowed_top_words_final(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def windowed_top_words_batch(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """(window_start, rank, word, n): the k most frequent letter words of each 10-second window."""
     df = messages(spark, tables_dir, ["publish_ts", "data"])
     counts = windowed_token_counts(df, tumbling("publish_ts", WINDOW), "letters", line=F.col("data"))

@@ -48,6 +48,10 @@ SELECT *, window_end <= watermark AS late FROM (
   FROM ({WINDOWED}) w)
 """
 
+DELIVERY_LATENESS = f"""
+SELECT msg_id, subscription, publish_ts, ingest_ts, window_end, watermark, coalesce(late, false) AS late FROM ({MARKED})
+"""
+
 LATE_MESSAGE_AUDIT = f"""
 SELECT msg_id, subscription, publish_ts, ingest_ts, window_end, watermark FROM ({MARKED}) WHERE late
 """

@@ -46,8 +46,9 @@ CASES = [
     (feed.late_message_audit, feed_sql.LATE_MESSAGE_AUDIT),
     (feed.stream_late_rate_hourly, feed_sql.STREAM_LATE_RATE_HOURLY),
     (feed.stream_word_count, feed_sql.STREAM_WORD_COUNT),
-    (feed.stream_top_words_final, feed_sql.STREAM_TOP_WORDS),
-    (feed.windowed_top_words_final, feed_sql.WINDOWED_TOP_WORDS),
+    (feed.message_top_words, feed_sql.STREAM_TOP_WORDS),
+    (feed.windowed_top_words_batch, feed_sql.WINDOWED_TOP_WORDS),
+    (feed.delivery_lateness, feed_sql.DELIVERY_LATENESS),
 ]
 
 
