@@ -48,18 +48,12 @@ def misra_gries_capacity(error_share: float) -> int:
 def _misra_gries_partition(capacity: int, col: str):
     def run(batches):
         counts = pd.Series(dtype="int64")
-        total = 0
         for batch in batches:
-            words = batch[col]
-            total += len(words)
-            counts = counts.add(words.value_counts(), fill_value=0).astype("int64")
+            counts = counts.add(batch[col].value_counts(), fill_value=0).astype("int64")
             if len(counts) > 4 * capacity:
                 counts = _reduce(counts, capacity)
         counts = _reduce(counts, capacity)
-        out = pd.DataFrame({"word": counts.index.astype(object), "n": counts.values.astype("int64"), "total": 0})
-        yield pd.concat(
-            [out, pd.DataFrame({"word": [None], "n": [0], "total": [total]})], ignore_index=True
-        ).astype({"n": "int64", "total": "int64"})
+        yield pd.DataFrame({"word": counts.index.astype(object), "n": counts.values.astype("int64")})
 
     return run
 
@@ -81,19 +75,17 @@ def heavy_hitters(df: DataFrame, col: str, share: float = 0.001, error_share: fl
     most ``capacity`` rows per partition, so the total error is at most ``tokens / (capacity + 1)``
     whatever the partitioning. With that error below half of ``error_share``, reporting estimates
     of at least ``share - error_share / 2`` of the total keeps every item of true share ``share``
-    and none below ``share - error_share``.
+    and none below ``share - error_share``. The exact total is a separate JVM-side count used as
+    a scalar subquery, so the Python summary pass runs once.
     """
     margin = error_share / 2.0
     capacity = misra_gries_capacity(margin)
     summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _misra_gries_partition(capacity, col), "word string, n bigint, total bigint"
-    )
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n_est"), F.sum("total").alias("tokens"))
-    total = merged.where(F.col("word").isNull()).select("tokens")
-    tokens = total.scalar()
-    return merged.where(F.col("word").isNotNull() & (F.col("n_est") >= tokens * (share - margin))).select(
-        "word", "n_est", tokens.alias("tokens")
+        _misra_gries_partition(capacity, col), "word string, n bigint"
     )
+    merged = summaries.groupBy("word").agg(F.sum("n").alias("n_est"))
+    tokens = df.agg(F.count(F.lit(1)).alias("tokens")).scalar()
+    return merged.where(F.col("n_est") >= tokens * (share - margin)).select("word", "n_est", tokens.alias("tokens"))
 
 
 def quantiles(values: Column, probabilities: list[float], accuracy: int = 10000) -> Column:
