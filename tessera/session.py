@@ -23,6 +23,10 @@ def local_session(app_name: str = "tessera", cores: int = 8, shuffle_partitions:
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -32,17 +36,17 @@ def local_session(app_name: str = "tessera", cores: int = 8, shuffle_partitions:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system that every executor can reach, so it is read
-    from the session. Only when it is unset (a local test session) is a private folder made.
+    On a cluster this must be shared storage that every executor reaches, so it is read from the
+    session and required. Only a local-mode session without one (a test) gets a private folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and scratch tables")
         root = tempfile.mkdtemp(prefix="tessera-ckpt-")
-    sc.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return (sc.getCheckpointDir() or root).rstrip("/")
 
 
