@@ -104,9 +104,14 @@ def delivery_lateness(spark: SparkSession, tables_dir: str, delay_seconds: float
 
 
 def late_message_audit(spark: SparkSession, tables_dir: str, delay_seconds: float = 0.0) -> DataFrame:
-    """(msg_id, subscription, publish_ts, ingest_ts, window_end, watermark) of every late delivery."""
+    """(msg_id, subscription, publish_ts, ingest_ts, window_end, watermark) of every late delivery.
+
+    The number of late rows is also published as the observed metric ``late_rows`` (in the query
+    listener's metrics, or a stream's progress when the audit runs on a stream).
+    """
     marked = late_rows(spark, tables_dir, delay_seconds)
-    return marked.where("late").select("msg_id", "subscription", "publish_ts", "ingest_ts", "window_end", "watermark")
+    audit = marked.where("late").select("msg_id", "subscription", "publish_ts", "ingest_ts", "window_end", "watermark")
+    return audit.observe("late_rows", F.count(F.lit(1)).alias("late_rows"))
 
 
 def stream_late_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
