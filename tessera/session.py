@@ -23,10 +23,7 @@ def local_session(app_name: str = "tessera", cores: int = 8, shuffle_partitions:
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
+
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
