@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import shutil
 import subprocess
+import tempfile
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, SparkSession
@@ -57,7 +58,9 @@ def _compile_jar(spark: SparkSession) -> str:
     """Compile the bundled Java sources into a jar in a fresh scratch folder and return its path."""
     import pyspark
 
-    build = local_path(scratch_path(spark, "jvm-build"))
+    root = scratch_path(spark, "jvm-build")
+    # javac needs a local folder; ADD JAR then ships the jar from the driver to every executor.
+    build = local_path(root) if root.startswith(("file:", "/")) else tempfile.mkdtemp(prefix="tessera-jvm-")
     classes = os.path.join(build, "classes")
     os.makedirs(classes, exist_ok=True)
     spark_jars = os.path.join(os.path.dirname(pyspark.__file__), "jars", "*")

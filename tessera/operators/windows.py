@@ -34,3 +34,8 @@ def window_end_of(ts: Column, length_seconds: int) -> Column:
     step = length_seconds * 1_000_000
     start = us - F.pmod(us, F.lit(step))
     return F.timestamp_micros(start + step)
+
+
+def with_event_time(df: DataFrame, seconds_col: str, name: str = "ts") -> DataFrame:
+    """Attach an event time from epoch seconds (fractions allowed) as a timestamp column."""
+    return df.withColumn(name, F.timestamp_micros((F.col(seconds_col) * 1_000_000).cast("bigint")))

@@ -48,6 +48,11 @@ def windowed_token_counts(
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def window_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(msg_id, ingest_ts, publish_ts, window_start, window_end) for every delivery."""
     df = messages(spark, tables_dir, ["msg_id", "ingest_ts", "publish_ts"])
@@ -118,7 +123,7 @@ def stream_late_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(hour_start, deliveries, late, late_share) per UTC hour of event time."""
     marked = late_rows(spark, tables_dir)
     return (
-        marked.groupBy(F.date_trunc("hour", "publish_ts").alias("hour_start"))
+        marked.groupBy(utc_hour(F.col("publish_ts")).alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("deliveries"), F.count_if("late").alias("late"))
         .withColumn("late_share", F.col("late") / F.col("deliveries"))
     )

@@ -86,3 +86,25 @@ def test_city_keys_group_spellings(spark, odd):
         expected[key] = expected.get(key, 0) + 1
         variants.setdefault(key, set()).add(fields[2])
     assert got == {k: (len(variants[k]), n) for k, n in expected.items()}
+
+
+def test_hourly_and_window_columns_do_not_depend_on_the_session_time_zone(spark, small):
+    from tessera.plans import feed
+
+    before = sorted(feed.stream_late_rate_hourly(spark, small).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = sorted(feed.stream_late_rate_hourly(spark, small).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
+    assert all(r.hour_start.minute == 0 for r in before)
+
+
+def test_event_time_from_epoch_seconds(spark):
+    from tessera.operators.windows import with_event_time
+
+    df = with_event_time(spark.createDataFrame([(0.0,), (10.5,)], "s double"), "s")
+    got = [r.w for r in df.select(F.unix_micros("ts").alias("w")).collect()]
+    assert got == [0, 10_500_000]
