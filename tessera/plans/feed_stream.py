@@ -15,7 +15,7 @@ from tessera.operators.aggregate import top_k_per_group, words_by_count
 from tessera.operators.tokens import explode_tokens
 from tessera.session import scratch_path
 from tessera.sources.messages import table_stream
-from tessera.streaming import dedup, live, ranking, upsert
+from tessera.streaming import arrival, dedup, live, ranking, upsert
 from tessera.streaming.runner import end_marker, run_available
 from tessera.streaming.windowed import start_parquet, windowed_word_counts
 
@@ -115,3 +115,21 @@ def stream_word_count_live(spark: SparkSession, tables_dir: str, idle: str = "2
     )
     live.run_until_drained(query)
     return spark.read.parquet(out)
+
+
+def stream_word_count(spark: SparkSession, tables_dir: str, delay_seconds: float = 0.0) -> DataFrame:
+    """Word count per 10-second window from the stream, late rows dropped in arrival order.
+
+    Streams the deliveries (event time publish_ts, arrival ingest_ts), writes each window's
+    ``word,n`` lines once when it closes, and returns the closed windows:
+    window_start, window_end, word, n, csv_line.
+    """
+    stream = table_stream(spark, tables_dir, TABLE, keep=["ingest_ts"])
+    stream = end_marker(spark, stream, ("ts", "ingest_ts"))
+    out, state, ckpt = (scratch_path(spark, f"arrival-{p}") for p in ("out", "state", "ckpt"))
+    run_available(
+        arrival.start_arrival_word_count(
+            stream, out, state, ckpt, 10, delay_seconds, event_col="ts", arrival_col="ingest_ts", line_col="line"
+        )
+    )
+    return arrival.read_closed_windows(spark, state)

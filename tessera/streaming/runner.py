@@ -17,13 +17,19 @@ from tessera.session import scratch_path
 END_OF_STREAM = "2200-01-01 00:00:00"
 
 
-def end_marker(spark: SparkSession, stream: DataFrame, time_col: str = "ts", scratch: str | None = None) -> DataFrame:
-    """``stream`` followed by one far-future row (NULL elsewhere) that closes every window."""
+def end_marker(
+    spark: SparkSession, stream: DataFrame, time_col: str | tuple[str, ...] = "ts", scratch: str | None = None
+) -> DataFrame:
+    """``stream`` followed by one far-future row (NULL elsewhere) that closes every window.
+
+    ``time_col`` names the time column, or several (event and arrival time) set to the far future.
+    """
+    time_cols = (time_col,) if isinstance(time_col, str) else tuple(time_col)
     folder = scratch or scratch_path(spark, "end-marker")
     schema = stream.schema
     row = spark.range(1).select(
         *[
-            (F.to_timestamp(F.lit(END_OF_STREAM)) if f.name == time_col else F.lit(None)).cast(f.dataType).alias(f.name)
+            (F.to_timestamp(F.lit(END_OF_STREAM)) if f.name in time_cols else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields
         ]
     )
