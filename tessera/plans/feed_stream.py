@@ -133,3 +133,22 @@ def stream_word_count(spark: SparkSession, tables_dir: str, delay_seconds: float
         )
     )
     return arrival.read_closed_windows(spark, state)
+
+
+def late_message_audit(spark: SparkSession, tables_dir: str, delay_seconds: float = 0.0) -> DataFrame:
+    """Late deliveries found by the arrival-ordered stream, with the watermark that dropped them.
+
+    Columns: msg_id, subscription, publish_ts, ingest_ts, window_end, watermark. The stream's
+    per-batch late counts are kept with its progress (``arrival.late_rows``).
+    """
+    stream = table_stream(spark, tables_dir, TABLE, keep=["msg_id", "subscription", "publish_ts", "ingest_ts"])
+    stream = end_marker(spark, stream, ("ts", "ingest_ts"))
+    out, state, ckpt = (scratch_path(spark, f"audit-{p}") for p in ("out", "state", "ckpt"))
+    audit = ("msg_id", "subscription", "publish_ts", "ingest_ts")
+    run_available(
+        arrival.start_arrival_word_count(
+            stream, out, state, ckpt, 10, delay_seconds, event_col="ts", arrival_col="ingest_ts", line_col="line",
+            audit_cols=audit,
+        )
+    )
+    return arrival.read_late_rows(spark, state, audit)

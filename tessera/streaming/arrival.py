@@ -57,8 +57,13 @@ def start_arrival_word_count(
     line_col: str = "line",
     tokenizer: TokenizerSpec = "space",
     available_now: bool = True,
+    audit_cols: tuple[str, ...] = (),
 ) -> StreamingQuery:
-    """Start the job; see the module notes for the folders it keeps."""
+    """Start the job; see the module notes for the folders it keeps.
+
+    With ``audit_cols`` every late row is also written, with those columns, its window end and
+    the watermark that dropped it, under ``<state>/late/batch_id=<n>``.
+    """
     out, state = output_dir.rstrip("/"), state_dir.rstrip("/")
     step_us = window_seconds * 1_000_000
     delay_us = int(round(delay_seconds * 1_000_000))
@@ -72,6 +77,7 @@ def start_arrival_word_count(
             F.col(line_col).alias("_line"),
             F.col(event_col).alias("_event"),
             F.col(arrival_col).alias("_arrival"),
+            *[F.col(c) for c in audit_cols],
         )
         marks = arrival_watermarks(rows, "_event", "_arrival")
         seen = F.lit(before).cast("bigint")
@@ -89,6 +95,13 @@ def start_arrival_word_count(
             counts = words.groupBy(WINDOW_END_US, "word").agg(F.count(F.lit(1)).alias("n"))
             counts = counts.withColumn(END_HOUR, F.floor(F.col(WINDOW_END_US) / HOUR_US))
             counts.write.mode("overwrite").partitionBy(END_HOUR).parquet(f"{state}/open/batch_id={batch_id}")
+            if audit_cols:
+                late = rows.where("_late").select(
+                    *audit_cols,
+                    F.timestamp_micros("_window_end").alias("window_end"),
+                    F.timestamp_micros("_watermark").alias("watermark"),
+                )
+                late.write.mode("overwrite").parquet(f"{state}/late/batch_id={batch_id}")
         finally:
             rows.unpersist()
 
@@ -140,3 +153,8 @@ def late_rows(spark: SparkSession, state_dir: str) -> int:
     """Rows dropped as late over all processed batches."""
     row = spark.read.parquet(f"{state_dir.rstrip('/')}/progress").agg(F.sum("late_rows").alias("n")).first()
     return int(row["n"] or 0)
+
+
+def read_late_rows(spark: SparkSession, state_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    """Every late row written so far: the audit columns, window_end and watermark."""
+    return spark.read.parquet(f"{state_dir.rstrip('/')}/late").select(*columns, "window_end", "watermark")
