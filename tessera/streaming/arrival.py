@@ -11,8 +11,9 @@ Each micro-batch (a static DataFrame in ``foreachBatch``):
    ``<state>/progress``);
 2. computes every row's watermark from that value and the rows of the batch that arrived
    earlier (``tessera.operators.lateness``), and drops late rows, counting them;
-3. adds the counts of kept rows to the open windows (``<state>/open/batch_id=<n>``,
-   partitioned by the hour of the window end, so closing reads only the hours it closes);
+3. adds the counts of kept rows to the open windows, under ``<state>/open/end_hour=<h>/
+   batch_id=<n>`` (h is the hour of the window end), so closing lists one folder per hour and
+   reads only the hours it closes, however many batches have run;
 4. closes the windows whose end the new watermark has passed: their totals are written once,
    as ``word,n`` text under ``<output>/window_start=<epoch s>`` and as Parquet under
    ``<state>/closed``.
@@ -45,6 +46,21 @@ def _progress(spark: SparkSession, state: str, batch_id: int) -> int | None:
     return row["max_event_us"]
 
 
+def _open_hours(spark: SparkSession, folder: str) -> list[int]:
+    """The hours that have an open-window folder (one directory listing, no recursion)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    prefix = f"{END_HOUR}="
+    return sorted(
+        int(st.getPath().getName()[len(prefix):])
+        for st in fs.listStatus(path)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    )
+
+
 def start_arrival_word_count(
     stream: DataFrame,
     output_dir: str,
@@ -93,8 +109,15 @@ def start_arrival_word_count(
             kept = rows.where(~F.col("_late")).select(F.col("_window_end").alias(WINDOW_END_US), "_line")
             words = explode_tokens(kept, tokenizer, "_line", keep=[WINDOW_END_US], token_col="word")
             counts = words.groupBy(WINDOW_END_US, "word").agg(F.count(F.lit(1)).alias("n"))
-            counts = counts.withColumn(END_HOUR, F.floor(F.col(WINDOW_END_US) / HOUR_US))
-            counts.write.mode("overwrite").partitionBy(END_HOUR).parquet(f"{state}/open/batch_id={batch_id}")
+            counts = counts.withColumn(END_HOUR, F.floor(F.col(WINDOW_END_US) / HOUR_US)).withColumn(
+                "batch_id", F.lit(batch_id)
+            )
+            (
+                counts.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(END_HOUR, "batch_id")
+                .parquet(f"{state}/open")
+            )
             if audit_cols:
                 late = rows.where("_late").select(
                     *audit_cols,
@@ -115,10 +138,16 @@ def start_arrival_word_count(
         new_mark = None if max_event is None else max_event - delay_us
         if new_mark is None:
             return
-        open_counts = spark.read.parquet(f"{state}/open")
-        closing = open_counts.where((F.col(END_HOUR) <= new_mark // HOUR_US) & (F.col(WINDOW_END_US) <= new_mark))
+        low = None if old_mark is None else old_mark // HOUR_US
+        hours = [h for h in _open_hours(spark, f"{state}/open") if (low is None or h >= low) and h <= new_mark // HOUR_US]
+        if not hours:
+            return
+        open_counts = spark.read.option("basePath", f"{state}/open").parquet(
+            *[f"{state}/open/{END_HOUR}={h}" for h in hours]
+        )
+        closing = open_counts.where(F.col(WINDOW_END_US) <= new_mark)
         if old_mark is not None:
-            closing = closing.where((F.col(END_HOUR) >= old_mark // HOUR_US) & (F.col(WINDOW_END_US) > old_mark))
+            closing = closing.where(F.col(WINDOW_END_US) > old_mark)
         closed = closing.groupBy(WINDOW_END_US, "word").agg(F.sum("n").cast("bigint").alias("n")).select(
             F.timestamp_micros(F.col(WINDOW_END_US) - step_us).alias("window_start"),
             F.timestamp_micros(F.col(WINDOW_END_US)).alias("window_end"),
