@@ -148,7 +148,7 @@ def late_message_audit(spark: SparkSession, tables_dir: str, delay_seconds: floa
     run_available(
         arrival.start_arrival_word_count(
             stream, out, state, ckpt, 10, delay_seconds, event_col="ts", arrival_col="ingest_ts", line_col="line",
-            audit_cols=audit,
+            audit_cols=audit, count_words=False,
         )
     )
     return arrival.read_late_rows(spark, state, audit)

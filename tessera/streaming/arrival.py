@@ -74,11 +74,13 @@ def start_arrival_word_count(
     tokenizer: TokenizerSpec = "space",
     available_now: bool = True,
     audit_cols: tuple[str, ...] = (),
+    count_words: bool = True,
 ) -> StreamingQuery:
     """Start the job; see the module notes for the folders it keeps.
 
     With ``audit_cols`` every late row is also written, with those columns, its window end and
-    the watermark that dropped it, under ``<state>/late/batch_id=<n>``.
+    the watermark that dropped it, under ``<state>/late/batch_id=<n>``. With ``count_words``
+    off, only the lateness (progress and audit) is kept: no window counts or files.
     """
     out, state = output_dir.rstrip("/"), state_dir.rstrip("/")
     step_us = window_seconds * 1_000_000
@@ -106,18 +108,19 @@ def start_arrival_word_count(
             totals = rows.agg(
                 F.max("_event_us").alias("batch_max"), F.count_if("_late").alias("late_rows"), F.count(F.lit(1)).alias("rows")
             ).first()
-            kept = rows.where(~F.col("_late")).select(F.col("_window_end").alias(WINDOW_END_US), "_line")
-            words = explode_tokens(kept, tokenizer, "_line", keep=[WINDOW_END_US], token_col="word")
-            counts = words.groupBy(WINDOW_END_US, "word").agg(F.count(F.lit(1)).alias("n"))
-            counts = counts.withColumn(END_HOUR, F.floor(F.col(WINDOW_END_US) / HOUR_US)).withColumn(
-                "batch_id", F.lit(batch_id)
-            )
-            (
-                counts.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(END_HOUR, "batch_id")
-                .parquet(f"{state}/open")
-            )
+            if count_words:
+                kept = rows.where(~F.col("_late")).select(F.col("_window_end").alias(WINDOW_END_US), "_line")
+                words = explode_tokens(kept, tokenizer, "_line", keep=[WINDOW_END_US], token_col="word")
+                counts = words.groupBy(WINDOW_END_US, "word").agg(F.count(F.lit(1)).alias("n"))
+                counts = counts.withColumn(END_HOUR, F.floor(F.col(WINDOW_END_US) / HOUR_US)).withColumn(
+                    "batch_id", F.lit(batch_id)
+                )
+                (
+                    counts.write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy(END_HOUR, "batch_id")
+                    .parquet(f"{state}/open")
+                )
             if audit_cols:
                 late = rows.where("_late").select(
                     *audit_cols,
@@ -136,7 +139,7 @@ def start_arrival_word_count(
 
         old_mark = None if before is None else before - delay_us
         new_mark = None if max_event is None else max_event - delay_us
-        if new_mark is None:
+        if new_mark is None or not count_words:
             return
         low = None if old_mark is None else old_mark // HOUR_US
         hours = [h for h in _open_hours(spark, f"{state}/open") if (low is None or h >= low) and h <= new_mark // HOUR_US]
