@@ -2,8 +2,10 @@
 
 Each micro-batch's counts are aggregated per key and written as that batch's delta
 (``<table>/delta/batch_id=<n>``) with overwrite, so replaying a batch after a failure replaces
-its own delta and adds nothing twice. The table's current value is the sum of the deltas per
-key. No streaming state is held, so the table can absorb rows however late they arrive.
+its own delta and adds nothing twice. Every ``compact_every`` batches the deltas are folded into
+a snapshot (``<table>/snapshot/upto=<n>``: the previous snapshot plus the deltas after it), so
+a read takes the latest snapshot and only the deltas written since, however long the stream has
+run. No streaming state is held, so the table absorbs rows however late they arrive.
 """
 
 from __future__ import annotations
@@ -15,8 +17,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def _delta_dir(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/delta"
+def _numbered_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers n of the ``<prefix>=<n>`` sub-folders of ``folder`` (one listing, no recursion)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    head = f"{prefix}="
+    found = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(head) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            found.append(int(name[len(head):]))
+    return sorted(found)
+
+
+def _current(spark: SparkSession, table_dir: str, keys: Sequence[str], upto: int | None = None) -> DataFrame | None:
+    """Latest snapshot plus later deltas (up to ``upto``), not yet summed; None if empty."""
+    root = table_dir.rstrip("/")
+    snapshots = [n for n in _numbered_folders(spark, f"{root}/snapshot", "upto") if upto is None or n <= upto]
+    base = snapshots[-1] if snapshots else None
+    deltas = [n for n in _numbered_folders(spark, f"{root}/delta", "batch_id")
+              if (base is None or n > base) and (upto is None or n <= upto)]
+    parts = [f"{root}/snapshot/upto={base}"] if base is not None else []
+    parts += [f"{root}/delta/batch_id={n}" for n in deltas]
+    if not parts:
+        return None
+    return spark.read.parquet(*parts).select(*keys, "n")
+
+
+def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], upto: int) -> None:
+    """Fold the latest snapshot and the deltas up to batch ``upto`` into ``snapshot/upto=<upto>``."""
+    rows = _current(spark, table_dir, keys, upto)
+    if rows is not None:
+        summed = rows.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
+        summed.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/snapshot/upto={upto}")
 
 
 def start_count_upsert(
@@ -26,6 +62,7 @@ def start_count_upsert(
     checkpoint_dir: str,
     count_col: str | None = None,
     available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Merge each micro-batch of ``rows`` into the count table at ``table_dir``.
 
@@ -33,12 +70,14 @@ def start_count_upsert(
     row adds one.
     """
     keys = list(keys)
-    delta_root = _delta_dir(table_dir)
+    root = table_dir.rstrip("/")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         amount = F.sum(count_col) if count_col else F.count(F.lit(1))
         delta = batch.groupBy(*keys).agg(amount.cast("bigint").alias("n"))
-        delta.write.mode("overwrite").parquet(f"{delta_root}/batch_id={batch_id}")
+        delta.write.mode("overwrite").parquet(f"{root}/delta/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, root, keys, batch_id)
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -46,6 +85,9 @@ def start_count_upsert(
 
 
 def read_count_table(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The table's current rows: (keys..., n) with the deltas of all merged batches summed."""
-    deltas = spark.read.parquet(_delta_dir(table_dir))
-    return deltas.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
+    """The table's current rows: (keys..., n), the latest snapshot plus later deltas, summed."""
+    rows = _current(spark, table_dir, keys)
+    if rows is None:
+        fields = ", ".join(f"{k} string" for k in keys)
+        return spark.createDataFrame([], f"{fields}, n bigint")
+    return rows.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))

@@ -134,3 +134,18 @@ def test_last_window_closes_only_with_the_end_marker(spark, tmp_path, flush):
     run_once(spark, replay, str(tmp_path / "out"), str(tmp_path / "ckpt"), flush=flush)
     got = windows_written(spark, str(tmp_path / "out"))
     assert got == ({0: {"p,1"}, 20: {"q,1"}} if flush else {0: {"p,1"}})
+
+
+def test_upsert_snapshots_keep_the_same_totals(spark, tmp_path):
+    replay = Replay(spark, str(tmp_path / "in"))
+    for i in range(5):
+        replay.land([(i, "a b" if i % 2 else "a")])
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+
+    def words(stream):
+        return stream.select(F.explode(F.split("line", " ")).alias("word"))
+
+    run_available(upsert.start_count_upsert(words(replay.stream()), table, ["word"], ckpt, compact_every=2), 120)
+    assert sorted(os.listdir(f"{table}/snapshot")) == ["upto=1", "upto=3"]
+    got = {r.word: r.n for r in upsert.read_count_table(spark, table, ["word"]).collect()}
+    assert got == {"a": 5, "b": 2}
