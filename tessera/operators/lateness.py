@@ -35,16 +35,21 @@ _SEC = "_arrival_sec"
 _DAY = "_arrival_day"
 
 
-def arrival_watermarks(df: DataFrame, event_col: str, arrival_col: str) -> DataFrame:
-    """(_arrival_us, _raw_watermark): per distinct arrival time, max event time (µs) of earlier ones."""
+def arrival_watermarks(df: DataFrame, event_col: str, arrival_col: str, materialize: bool = True) -> DataFrame:
+    """(_arrival_us, _raw_watermark): per distinct arrival time, max event time (µs) of earlier ones.
+
+    ``materialize`` checkpoints the per-arrival table; callers whose input is already cached
+    (a micro-batch) turn it off.
+    """
     per_arrival = df.groupBy(F.unix_micros(F.col(arrival_col)).alias(_US)).agg(
         F.max(F.unix_micros(F.col(event_col))).alias("_mx")
     )
     per_arrival = per_arrival.select(
         _US, "_mx", F.floor(F.col(_US) / 1_000_000).alias(_SEC), F.floor(F.col(_US) / 86_400_000_000).alias(_DAY)
     )
-    checkpoint_root(df.sparkSession)
-    per_arrival = per_arrival.checkpoint(eager=True)
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        per_arrival = per_arrival.checkpoint(eager=True)
     in_second = Window.partitionBy(_SEC).orderBy(_US).rowsBetween(Window.unboundedPreceding, -1)
     per_arrival = per_arrival.withColumn("_before_in_sec", F.max("_mx").over(in_second))
 

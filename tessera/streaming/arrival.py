@@ -89,17 +89,17 @@ def start_arrival_word_count(
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = _progress(spark, state, batch_id)
-        rows = batch.select(
+        base = batch.select(
             F.unix_micros(F.col(arrival_col)).alias("_arrival_us"),
             F.unix_micros(F.col(event_col)).alias("_event_us"),
             F.col(line_col).alias("_line"),
             F.col(event_col).alias("_event"),
             F.col(arrival_col).alias("_arrival"),
             *[F.col(c) for c in audit_cols],
-        )
-        marks = arrival_watermarks(rows, "_event", "_arrival")
+        ).cache()
+        marks = arrival_watermarks(base, "_event", "_arrival", materialize=False)
         seen = F.lit(before).cast("bigint")
-        rows = rows.join(marks, "_arrival_us", "left").withColumn(
+        rows = base.join(marks, "_arrival_us", "left").withColumn(
             "_watermark", F.greatest(F.col("_raw_watermark"), seen) - F.lit(delay_us)
         )
         rows = rows.withColumn("_window_end", F.col("_event_us") - F.pmod("_event_us", F.lit(step_us)) + step_us)
@@ -130,6 +130,7 @@ def start_arrival_word_count(
                 late.write.mode("overwrite").parquet(f"{state}/late/batch_id={batch_id}")
         finally:
             rows.unpersist()
+            base.unpersist()
 
         seen_so_far = [v for v in (before, totals["batch_max"]) if v is not None]
         max_event = max(seen_so_far) if seen_so_far else None
