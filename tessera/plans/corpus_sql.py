@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the corpus queries, over a view named ``corpus_lines``.
+"""Plain SQL (DuckDB dialect) stating what each query returns, for the corpus queries, over a view named ``corpus_lines``.
 
 Each constant states what its query returns in plain SQL; tests run it and compare results.
 """

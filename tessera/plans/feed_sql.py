@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the message queries, over a view ``feed_messages``.
+"""Plain SQL (DuckDB dialect) stating what each query returns, for the message queries, over a view ``feed_messages``.
 
 Timestamps are compared in UTC; windows are computed from epoch microseconds.
 """

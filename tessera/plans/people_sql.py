@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the person-line queries, over a view ``people_lines``."""
+"""Plain SQL (DuckDB dialect) stating what each query returns, for the person-line queries, over a view ``people_lines``."""
 
 _ASCII_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 

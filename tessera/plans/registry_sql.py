@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the customer-table queries, over a view ``registry_rows``."""
+"""Plain SQL (DuckDB dialect) stating what each query returns, for the customer-table queries, over a view ``registry_rows``."""
 
 REGISTRY_CPF_FORMAT_CHECK = """
 SELECT id, nome, cpf,

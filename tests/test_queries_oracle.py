@@ -1,4 +1,4 @@
-"""Every query that has reference SQL equals it, on the smallest tables and on the odd ones."""
+"""Every query that has a plain SQL statement of its result equals it, on the smallest tables and on the odd ones."""
 
 import pytest
 
