@@ -164,3 +164,33 @@ def windowed_top_words_batch(spark: SparkSession, tables_dir: str, k: int = 5) -
     df = messages(spark, tables_dir, ["publish_ts", "data"])
     counts = windowed_token_counts(df, tumbling("publish_ts", WINDOW), "letters", line=F.col("data"))
     return top_k_per_group(counts, ["window_start"], k, words_by_count()).select("window_start", "rank", "word", "n")
+
+
+def attribute_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(subscription, key, deliveries, distinct_values, null_values) per message attribute key.
+
+    Deliveries with a NULL or empty attribute list contribute nothing; a key present twice in
+    one delivery counts twice.
+    """
+    df = messages(spark, tables_dir, ["subscription", "attributes"])
+    attrs = df.select("subscription", F.explode("attributes").alias("a")).where(F.col("a").isNotNull())
+    return attrs.groupBy("subscription", F.col("a.key").alias("key")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("a.value").alias("distinct_values"),
+        F.count_if(F.col("a.value").isNull()).alias("null_values"),
+    )
+
+
+def subscription_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(subscription, hour_start, deliveries, messages, redeliveries, null_payloads) per UTC hour of publish time."""
+    df = messages(spark, tables_dir, ["subscription", "msg_id", "publish_ts", "data"])
+    return (
+        df.groupBy("subscription", utc_hour(F.col("publish_ts")).alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_distinct("msg_id").alias("messages"),
+            F.count_if(F.col("data").isNull()).alias("null_payloads"),
+        )
+        .select("subscription", "hour_start", "deliveries", "messages",
+                (F.col("deliveries") - F.col("messages")).alias("redeliveries"), "null_payloads")
+    )

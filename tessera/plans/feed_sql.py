@@ -105,3 +105,19 @@ WHERE rank <= 5
 WINDOWED_COUNTS_UPSERT = f"SELECT window_start, word, n FROM ({WINDOWED_WORD_COUNT_BATCH})"
 
 READ_MESSAGE_STREAM = "SELECT publish_ts AS ts, coalesce(data, '') AS line FROM feed_messages"
+
+ATTRIBUTE_KEY_COUNTS = """
+SELECT subscription, a.key AS key, CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(count(DISTINCT a.value) AS BIGINT) AS distinct_values,
+       CAST(count(*) FILTER (WHERE a.value IS NULL) AS BIGINT) AS null_values
+FROM (SELECT subscription, unnest(attributes) AS a FROM feed_messages) WHERE a IS NOT NULL
+GROUP BY ALL
+"""
+
+SUBSCRIPTION_HOURLY_VOLUME = """
+SELECT subscription, date_trunc('hour', publish_ts) AS hour_start, CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(count(DISTINCT msg_id) AS BIGINT) AS messages,
+       CAST(count(*) - count(DISTINCT msg_id) AS BIGINT) AS redeliveries,
+       CAST(count(*) FILTER (WHERE data IS NULL) AS BIGINT) AS null_payloads
+FROM feed_messages GROUP BY ALL
+"""

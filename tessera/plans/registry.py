@@ -87,3 +87,24 @@ def json_export(
     if output_dir is not None:
         write_text_lines(out, output_dir, "json_line")
     return out
+
+
+def registry_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(name_key, variants, rows, ids) for names written in more than one way.
+
+    The key strips white space from both ends, composes (NFC) and lower-cases the name, so
+    spellings that differ only in case, surrounding spaces or Unicode composition meet. Raw
+    names are counted first; only the distinct names are folded in Python. ``ids`` counts
+    distinct non-NULL ids among the rows.
+    """
+    from tessera.functions import unicode as uni
+    from tessera.functions.tokenize import strip_whitespace
+
+    named = registry(spark, tables_dir).where(F.col("nome").isNotNull())
+    raw = named.groupBy("nome", "id").agg(F.count(F.lit(1)).alias("rows"))
+    keyed = raw.select(uni.lower_nfc(uni.nfc(strip_whitespace(F.col("nome")))).alias("name_key"), "nome", "id", "rows")
+    return (
+        keyed.groupBy("name_key")
+        .agg(F.count_distinct("nome").alias("variants"), F.sum("rows").alias("rows"), F.count_distinct("id").alias("ids"))
+        .where(F.col("variants") >= 2)
+    )

@@ -108,3 +108,23 @@ def test_event_time_from_epoch_seconds(spark):
     df = with_event_time(spark.createDataFrame([(0.0,), (10.5,)], "s double"), "s")
     got = [r.w for r in df.select(F.unix_micros("ts").alias("w")).collect()]
     assert got == [0, 10_500_000]
+
+
+def test_registry_name_variants_against_python(spark, odd):
+    from tessera.functions.tokenize import WHITESPACE
+    from tessera.plans import registry
+
+    got = {r.name_key: (r.variants, r.rows, r.ids) for r in registry.registry_name_variants(spark, odd).collect()}
+    table = pq.read_table(os.path.join(odd, "registry_rows.parquet")).to_pylist()
+    groups = {}
+    for row in table:
+        if row["nome"] is None:
+            continue
+        key = unicodedata.normalize("NFC", unicodedata.normalize("NFC", row["nome"].strip(WHITESPACE)).lower())
+        names, rows, ids = groups.get(key, (set(), 0, set()))
+        names.add(row["nome"])
+        if row["id"] is not None:
+            ids.add(row["id"])
+        groups[key] = (names, rows + 1, ids)
+    expected = {k: (len(n), r, len(i)) for k, (n, r, i) in groups.items() if len(n) >= 2}
+    assert got == expected

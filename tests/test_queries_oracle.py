@@ -49,6 +49,8 @@ CASES = [
     (feed.message_top_words, feed_sql.STREAM_TOP_WORDS),
     (feed.windowed_top_words_batch, feed_sql.WINDOWED_TOP_WORDS),
     (feed.delivery_lateness, feed_sql.DELIVERY_LATENESS),
+    (feed.attribute_key_counts, feed_sql.ATTRIBUTE_KEY_COUNTS),
+    (feed.subscription_hourly_volume, feed_sql.SUBSCRIPTION_HOURLY_VOLUME),
 ]
 
 
