@@ -1,11 +1,12 @@
 """Windowed word counts on a live stream whose windows also close after idle processing time.
 
 An event-time watermark only moves when new rows arrive, so on a quiet subscription the last
-windows would stay open. Here every (window, word) count is a small piece of keyed state with a
-processing-time timeout: it is emitted once, either when a row arrives after the watermark has
-passed the window's end, or when no row for it has arrived for ``idle`` of wall-clock time.
-Rows older than the watermark are dropped by Spark before they reach the state. Keys are per
-(window, word), so a busy window spreads over many keys instead of one large state.
+windows would stay open. Here the word counts of a window are keyed state with a
+processing-time timeout, emitted once: either when a row arrives after the watermark has passed
+the window's end, or when no row for it has arrived for ``idle`` of wall-clock time. Rows older
+than the watermark are dropped by Spark before they reach the state. A window's words are
+spread over ``buckets`` keys by a hash of the word, so a busy window is split across tasks
+while each key still holds many words (few Python calls, small state rows).
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tessera.operators.tokens import TokenizerSpec, explode_tokens
 
 OUTPUT_SCHEMA = "window_start timestamp, window_end timestamp, word string, n long, closed_by string"
-STATE_SCHEMA = "n long"
+STATE_SCHEMA = "words array<string>, counts array<long>"
 
 
 def _interval_ms(text: str) -> int:
@@ -32,28 +33,39 @@ def _interval_ms(text: str) -> int:
 
 def _closer(window_ms: int, idle_ms: int):
     def step(key, batches, state):
-        window_start, word = key
+        window_start = key[0]
         window_end = window_start + pd.Timedelta(milliseconds=window_ms)
 
-        def emit(n, why):
+        def emit(counts: pd.Series, why: str) -> pd.DataFrame:
+            size = len(counts)
             return pd.DataFrame(
-                {"window_start": [window_start], "window_end": [window_end], "word": [word], "n": [n], "closed_by": [why]}
+                {
+                    "window_start": [window_start] * size,
+                    "window_end": [window_end] * size,
+                    "word": list(counts.index),
+                    "n": counts.values.astype("int64"),
+                    "closed_by": [why] * size,
+                }
             )
 
         if state.hasTimedOut:
-            (n,) = state.get
+            words, counts = state.get
             state.remove()
-            yield emit(n, "idle")
+            yield emit(pd.Series(list(counts), index=list(words), dtype="int64"), "idle")
             return
-        n = state.get[0] if state.exists else 0
+        if state.exists:
+            words, counts = state.get
+            total = pd.Series(list(counts), index=list(words), dtype="int64")
+        else:
+            total = pd.Series(dtype="int64")
         for batch in batches:
-            n += len(batch)
+            total = total.add(batch["word"].value_counts(), fill_value=0).astype("int64")
         watermark_ms = state.getCurrentWatermarkMs()
         if watermark_ms > 0 and window_end.value // 1_000_000 <= watermark_ms:
             state.remove()
-            yield emit(n, "watermark")
+            yield emit(total, "watermark")
             return
-        state.update((n,))
+        state.update((list(total.index), [int(v) for v in total.values]))
         state.setTimeoutDuration(idle_ms)
 
     return step
@@ -67,12 +79,18 @@ def live_windowed_word_counts(
     tokenizer: TokenizerSpec = "space",
     time_col: str = "ts",
     line_col: str = "line",
+    buckets: int = 8,
 ) -> DataFrame:
     """(window_start, window_end, word, n, closed_by) emitted once per window and word."""
     marked = stream.withWatermark(time_col, delay)
     words = explode_tokens(marked, tokenizer, line_col, keep=[time_col], token_col="word")
-    keyed = words.select(F.window(time_col, window).start.alias("window_start"), "word", time_col)
-    return keyed.groupBy("window_start", "word").applyInPandasWithState(
+    keyed = words.select(
+        F.window(time_col, window).start.alias("window_start"),
+        F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket"),
+        "word",
+        time_col,
+    )
+    return keyed.groupBy("window_start", "bucket").applyInPandasWithState(
         _closer(_interval_ms(window), _interval_ms(idle)),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
@@ -94,6 +112,8 @@ def run_until_drained(query: StreamingQuery, timeout_seconds: float = 300.0, pol
         if seen_input and last is not None:
             ops = last.get("stateOperators") or []
             if ops and all(int(op.get("numRowsTotal", 0)) == 0 for op in ops) and int(last.get("numInputRows", 0)) == 0:
+                while query.status.get("isTriggerActive") and time.time() < deadline:
+                    time.sleep(0.05)
                 query.stop()
                 return query
         time.sleep(poll_seconds)
