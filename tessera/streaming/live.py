@@ -112,7 +112,8 @@ def run_until_drained(query: StreamingQuery, timeout_seconds: float = 300.0, pol
         if seen_input and last is not None:
             ops = last.get("stateOperators") or []
             if ops and all(int(op.get("numRowsTotal", 0)) == 0 for op in ops) and int(last.get("numInputRows", 0)) == 0:
-                while query.status.get("isTriggerActive") and time.time() < deadline:
+                settle = time.time() + 5.0
+                while query.status.get("isTriggerActive") and time.time() < settle:
                     time.sleep(0.05)
                 query.stop()
                 return query

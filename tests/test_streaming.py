@@ -149,3 +149,18 @@ def test_upsert_snapshots_keep_the_same_totals(spark, tmp_path):
     assert sorted(os.listdir(f"{table}/snapshot")) == ["upto=1", "upto=3"]
     got = {r.word: r.n for r in upsert.read_count_table(spark, table, ["word"]).collect()}
     assert got == {"a": 5, "b": 2}
+
+
+def test_live_counts_close_idle_windows(spark, tmp_path):
+    from tessera.streaming.live import live_windowed_word_counts, run_until_drained
+
+    replay = Replay(spark, str(tmp_path / "in"))
+    replay.land([(0, "a b a"), (5, "b"), (12, "c")])
+    counts = live_windowed_word_counts(replay.stream(), "10 seconds", idle="1 second", delay="1 hour")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    query = counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ckpt).trigger(
+        processingTime="500 milliseconds").start(out)
+    run_until_drained(query, 120)
+    got = sorted((r.window_start.timestamp() if r.window_start.tzinfo else r.window_start.replace(tzinfo=datetime.timezone.utc).timestamp(),
+                  r.word, r.n, r.closed_by) for r in spark.read.parquet(out).collect())
+    assert got == [(0.0, "a", 2, "idle"), (0.0, "b", 2, "idle"), (10.0, "c", 1, "idle")]
