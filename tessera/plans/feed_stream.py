@@ -37,10 +37,20 @@ def read_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sliding_window_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Space-token counts per 60-second window sliding by 10 seconds, from the stream."""
-    stream = end_marker(spark, table_stream(spark, tables_dir, TABLE))
-    counts = windowed_word_counts(stream, "60 seconds", slide="10 seconds", delay=MAX_LAG)
-    return _run_to_parquet(spark, counts, "sliding").select("window_start", "window_end", "word", "n")
+    """Space-token counts per 60-second window sliding by 10 seconds, from the stream.
+
+    Every micro-batch's counts are merged into a count table keyed by (window, word), so no
+    row is ever dropped as late and no streaming state is held.
+    """
+    stream = table_stream(spark, tables_dir, TABLE)
+    words = explode_tokens(stream, "space", "line", keep=["ts"], token_col="word")
+    keyed = words.select(F.window("ts", "60 seconds", "10 seconds").alias("w"), "word").select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word"
+    )
+    keys = ["window_start", "window_end", "word"]
+    table, ckpt = scratch_path(spark, "sliding-table"), scratch_path(spark, "sliding-ckpt")
+    run_available(upsert.start_count_upsert(keyed, table, keys, ckpt))
+    return upsert.read_count_table(spark, table, keys)
 
 
 def stream_top_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -83,21 +93,20 @@ def stream_word_count_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def windowed_top_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """(window_start, rank, word, n): the top k letter words of every closed 10-second window."""
-    raw = table_stream(spark, tables_dir, TABLE, keep=["data"]).select("ts", F.col("data").alias("line"))
-    stream = end_marker(spark, raw)
-    counts = windowed_word_counts(stream, "10 seconds", delay=MAX_LAG, tokenizer="letters")
-    out, ckpt = scratch_path(spark, "window-top-out"), scratch_path(spark, "window-top-ckpt")
-
-    def rank_closed_windows(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_k_per_group(batch, ["window_start"], k, words_by_count())
-        ranked.select("window_start", "rank", "word", "n").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    query = counts.writeStream.outputMode("append").foreachBatch(rank_closed_windows).option(
-        "checkpointLocation", ckpt
-    ).trigger(availableNow=True).start()
-    run_available(query)
-    return spark.read.parquet(out).select("window_start", "rank", "word", "n")
+    """(window_start, rank, word, n): the top k letter words of every 10-second window.
+
+    The stream merges each micro-batch's letter-word counts into a table keyed by (window,
+    word), so every row counts however late it arrives; the ranking is read from that table
+    with a per-window top-k that keeps at most k rows per window and partition before its
+    shuffle.
+    """
+    raw = table_stream(spark, tables_dir, TABLE, keep=["data"])
+    words = explode_tokens(raw, "letters", "data", keep=["ts"], token_col="word")
+    keyed = words.select(F.window("ts", "10 seconds").start.alias("window_start"), "word")
+    table, ckpt = scratch_path(spark, "window-top-table"), scratch_path(spark, "window-top-ckpt")
+    run_available(upsert.start_count_upsert(keyed, table, ["window_start", "word"], ckpt))
+    counts = upsert.read_count_table(spark, table, ["window_start", "word"])
+    return top_k_per_group(counts, ["window_start"], k, words_by_count()).select("window_start", "rank", "word", "n")
 
 
 def stream_word_count_live(spark: SparkSession, tables_dir: str, idle: str = "2 seconds") -> DataFrame:
