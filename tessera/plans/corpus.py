@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text_format as tf
 from tessera.functions.records import strip_one_cr
-from tessera.functions.tokenize import BUILTIN_NAMES, is_blank, strip_whitespace, tokens
+from tessera.functions.tokenize import BUILTIN_NAMES, is_blank, resolve_tokenizer, strip_whitespace, tokens
 from tessera.functions import unicode as uni
 from tessera.operators import sketches
 from tessera.operators.aggregate import count_globally, top_k, top_k_per_group, words_by_count
@@ -92,18 +92,24 @@ def word_count_all_tokenizers(
     """(tokenizer, word, n) under each tokenizer, side by side.
 
     ``tokenizers`` maps a label to a built-in name or a user ``Column -> array`` function. The
-    lines are tokenized by every tokenizer in one pass: a stacked array of (tokenizer, tokens)
-    is exploded twice, so the corpus is scanned once and the counts share one aggregation.
+    lines are tokenized by every tokenizer in one pass: a stacked array of (tokenizer, pieces)
+    is exploded twice and each piece finished by its tokenizer's clean step, so the corpus is
+    scanned once and the counts share one aggregation.
     """
-    chosen = tokenizers or {name: name for name in BUILTIN_NAMES}
+    chosen = {label: resolve_tokenizer(spec) for label, spec in (tokenizers or {n: n for n in BUILTIN_NAMES}).items()}
     lines = corpus(spark, tables_dir, ["line"])
     stacked = lines.select(
         F.explode(
-            F.array(*[F.struct(F.lit(label).alias("tokenizer"), tokens(F.col("line"), spec).alias("words"))
-                      for label, spec in chosen.items()])
+            F.array(*[F.struct(F.lit(label).alias("tokenizer"), tok.split(F.col("line")).alias("pieces"))
+                      for label, tok in chosen.items()])
         ).alias("t")
     )
-    words = stacked.select(F.col("t.tokenizer").alias("tokenizer"), F.explode("t.words").alias("word"))
+    pieces = stacked.select(F.col("t.tokenizer").alias("tokenizer"), F.explode("t.pieces").alias("piece"))
+    word = F.col("piece")
+    for label, tok in chosen.items():
+        if tok.clean is not None:
+            word = F.when(F.col("tokenizer") == label, tok.clean(F.col("piece"))).otherwise(word)
+    words = pieces.select("tokenizer", word.alias("word"))
     return words.groupBy("tokenizer", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
