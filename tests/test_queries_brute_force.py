@@ -84,3 +84,16 @@ def test_ingest_lag_quantiles(spark, odd):
 def test_write_text_lines_round_trip(spark, odd):
     expected = collections.Counter(line.removesuffix("\r") for line in column(odd, "corpus_lines", "line"))
     assert collections.Counter(r.line for r in corpus.write_text_lines(spark, odd).collect()) == expected
+
+
+def test_tokens_never_add_characters_on_real_lines(spark, small, odd):
+    for folder in (small, odd):
+        lines = {r["line_id"]: set(r["line"]) for r in
+                 pq.read_table(os.path.join(folder, "corpus_lines.parquet"), columns=["line_id", "line"]).to_pylist()}
+        for query in (corpus.tokenize_space, corpus.tokenize_apostrophe, corpus.tokenize_contraction, corpus.tokenize_letters):
+            by_line = collections.defaultdict(list)
+            for r in query(spark, folder).collect():
+                by_line[r.line_id].append((r.pos, r.token))
+            for line_id, toks in by_line.items():
+                assert [p for p, _ in sorted(toks)] == list(range(1, len(toks) + 1))
+                assert set("".join(t for _, t in sorted(toks))) <= lines[line_id]
