@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions import text_format as tf
+from tessera.operators.debug import debug_tap
 from tessera.operators.lateness import arrival_watermarks
 from tessera.operators.tokens import TokenizerSpec, explode_tokens
 
@@ -75,12 +76,14 @@ def start_arrival_word_count(
     available_now: bool = True,
     audit_cols: tuple[str, ...] = (),
     count_words: bool = True,
+    debug: bool = False,
 ) -> StreamingQuery:
     """Start the job; see the module notes for the folders it keeps.
 
     With ``audit_cols`` every late row is also written, with those columns, its window end and
     the watermark that dropped it, under ``<state>/late/batch_id=<n>``. With ``count_words``
-    off, only the lateness (progress and audit) is kept: no window counts or files.
+    off, only the lateness (progress and audit) is kept: no window counts or files. With
+    ``debug`` every closed (window, word, n) is logged once on the executors.
     """
     out, state = output_dir.rstrip("/"), state_dir.rstrip("/")
     step_us = window_seconds * 1_000_000
@@ -161,6 +164,9 @@ def start_arrival_word_count(
         ).cache()
         try:
             closed.write.mode("overwrite").parquet(f"{state}/closed/batch_id={batch_id}")
+            if debug:
+                debug_tap(closed.select("window_start", "word", "n"), enabled=True).write.format("noop").mode(
+                    "overwrite").save()
             (
                 closed.select("csv_line", F.unix_seconds("window_start").alias("window_start"))
                 .repartition("window_start")

@@ -25,7 +25,7 @@ def test_stream_word_count_command(spark, tmp_path):
     spark.createDataFrame(rows, "publish_ts timestamp, ingest_ts timestamp, data string").coalesce(1).write.parquet(
         str(tmp_path / "msgs"))
     args = ["stream-word-count", "--messages", str(tmp_path / "msgs"), "--output", str(tmp_path / "out"),
-            "--state", str(tmp_path / "state"), "--checkpoint", str(tmp_path / "ckpt"), "--once"]
+            "--state", str(tmp_path / "state"), "--checkpoint", str(tmp_path / "ckpt"), "--once", "--debug"]
     assert main(args) == 0
     lines = spark.read.text(str(tmp_path / "out")).collect()
     assert sorted((r.window_start, r.value) for r in lines) == sorted(
