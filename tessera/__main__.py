@@ -21,7 +21,12 @@ from pyspark.sql import SparkSession
 
 
 def _session() -> SparkSession:
-    spark = SparkSession.builder.appName("tessera").getOrCreate()
+    from pyspark import SparkConf
+
+    builder = SparkSession.builder.appName("tessera")
+    if SparkConf().get("spark.master", "local[*]").startswith("local"):
+        builder = builder.master(SparkConf().get("spark.master", "local[*]")).config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
