@@ -34,6 +34,12 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# White space other than U+0020 that touches a space or an end of the line: exactly what
+# stripping every space-separated piece removes, so deleting it and splitting at spaces gives
+# the space rule's tokens in one pass of built-in expressions.
+_EDGE_CLASS = "[" + "".join(f"\\x{{{ord(c):X}}}" for c in WHITESPACE if c != " ") + "]"
+SPACE_EDGE_PATTERN = f"(?<=^| ){_EDGE_CLASS}+|{_EDGE_CLASS}+(?= |\\z)"
+
 # Java regular expressions of the three pattern tokenizers; group 0 is always the token.
 APOSTROPHE_PATTERN = "[A-Za-z']+"
 CONTRACTION_PATTERN = "[a-zA-Z]+('[a-z])?"
@@ -42,14 +48,21 @@ LETTERS_PATTERN = "\\p{L}+"
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A named tokenizer: ``split`` gives raw pieces, ``clean`` (optional) finishes one piece."""
+    """A named tokenizer: ``split`` gives raw pieces, ``clean`` (optional) finishes one piece.
+
+    ``whole`` (optional) gives the finished array in one expression, used instead of applying
+    ``clean`` to every element with a lambda.
+    """
 
     name: str
     split: Callable[[Column], Column]
     clean: Callable[[Column], Column] | None = None
+    whole: Callable[[Column], Column] | None = None
 
     def array(self, line: Column) -> Column:
         """The finished tokens of ``line`` as one array<string> column."""
+        if self.whole is not None:
+            return self.whole(line)
         pieces = self.split(line)
         if self.clean is None:
             return pieces
@@ -77,7 +90,11 @@ def _space_split(line: Column) -> Column:
     return F.split(line, " ", -1)
 
 
-SPACE = Tokenizer("space", _space_split, strip_whitespace)
+def _space_tokens(line: Column) -> Column:
+    return F.split(F.regexp_replace(line, SPACE_EDGE_PATTERN, ""), " ", -1)
+
+
+SPACE = Tokenizer("space", _space_split, strip_whitespace, _space_tokens)
 APOSTROPHE = Tokenizer("apostrophe", _extract(APOSTROPHE_PATTERN))
 CONTRACTION = Tokenizer("contraction", _extract(CONTRACTION_PATTERN))
 LETTERS = Tokenizer("letters", _extract(LETTERS_PATTERN))
