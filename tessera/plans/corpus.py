@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text_format as tf
 from tessera.functions.records import strip_one_cr
-from tessera.functions.tokenize import BUILTIN_NAMES, is_blank, resolve_tokenizer, strip_whitespace, tokens
+from tessera.functions.tokenize import BUILTIN_NAMES, is_blank, resolve_tokenizer, tokens
 from tessera.functions import unicode as uni
 from tessera.operators import sketches
 from tessera.operators.aggregate import count_globally, top_k, top_k_per_group, words_by_count
@@ -207,12 +207,12 @@ def file_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         strip_one_cr(F.col("line")).alias("text"),
         F.col("line").endswith("\r").alias("crlf"),
     )
-    pieces = F.split(F.col("text"), " ", -1)
+    words = tokens(F.col("text"), "space")
     per_line = lines.select(
         "path",
         is_blank(F.col("text")).alias("blank"),
-        F.size(pieces).alias("tokens"),
-        F.size(F.filter(pieces, lambda p: strip_whitespace(p) == F.lit(""))).alias("empty_tokens"),
+        F.size(words).alias("tokens"),
+        (F.size(words) - F.size(F.array_remove(words, ""))).alias("empty_tokens"),
         F.length("text").alias("chars"),
         "crlf",
     )
