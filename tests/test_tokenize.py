@@ -4,6 +4,8 @@ import re
 
 import pytest
 import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessera.functions.tokenize import BUILTIN_NAMES, WHITESPACE, tokens
@@ -83,3 +85,14 @@ def test_tokens_never_add_characters(spark, name):
 def test_null_line_gives_no_tokens(spark):
     df = spark.createDataFrame([(None,)], "line string")
     assert explode_tokens(df, "space").count() == 0
+
+
+SPACEY = st.text(alphabet=st.sampled_from(list(WHITESPACE) + list("ab'é​")), max_size=14)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(SPACEY, min_size=1, max_size=60))
+def test_space_rule_array_equals_python_split_and_strip(spark, lines):
+    df = spark.createDataFrame([(v,) for v in lines], "line string")
+    got = [r.t for r in df.select(tokens(F.col("line"), "space").alias("t")).collect()]
+    assert got == [[p.strip() for p in v.split(" ")] for v in lines]
