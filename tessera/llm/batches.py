@@ -8,33 +8,54 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 #: UTF-8 bytes of text that one call works on; longer single texts still come whole.
 SLICE_BYTES = 24 << 20
 
 
-def map_texts(df: DataFrame, text_col: str, work: Callable[[pa.RecordBatch, pa.StringArray], pa.RecordBatch], schema: str) -> DataFrame:
+def map_texts(
+    df: DataFrame, text_col: str, work: Callable[[pa.RecordBatch, pa.StringArray], pa.RecordBatch], schema: str | StructType,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
     """Apply ``work(rows, texts)`` to slices of bounded text size; a NULL text arrives as empty.
 
     ``work`` returns the output rows of its slice. Each row belongs to exactly one slice, so memory
-    follows ``SLICE_BYTES`` and the longest single text, not the partition.
+    follows ``slice_bytes`` and the longest single text, not the partition.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_col)).cast(pa.string()).fill_null("")
-            for start, stop in slices(texts):
+            for start, stop in slices(texts, slice_bytes):
                 yield work(batch.slice(start, stop - start), texts.slice(start, stop - start))
 
     return df.mapInArrow(run, schema)
 
 
-def slices(texts: pa.StringArray) -> Iterator[tuple[int, int]]:
-    """Row ranges covering ``texts``, each with at most ``SLICE_BYTES`` of text or a single row."""
+def map_identified(
+    df: DataFrame, id_col: str, text_col: str, work: Callable[[pa.StringArray], list[pa.Array]], columns: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """(id, *columns) of every row, where ``work`` makes the ``columns`` from the texts.
+
+    The id may be of any type. A struct of a whole row as id carries all its columns along.
+    """
+    added = StructType.fromDDL(columns)
+    schema = StructType([StructField(id_col, df.schema[id_col].dataType), *added.fields])
+
+    def run(rows: pa.RecordBatch, texts: pa.StringArray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([rows.column(0), *work(texts)], schema.names)
+
+    return map_texts(df.select(F.col(id_col), F.col(text_col).alias("_text")), "_text", run, schema, slice_bytes)
+
+
+def slices(texts: pa.StringArray, slice_bytes: int) -> Iterator[tuple[int, int]]:
+    """Row ranges covering ``texts``, each with at most ``slice_bytes`` of text or a single row."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     start, base = 0, 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(ends, base + SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, base + slice_bytes, side="right")))
         yield start, stop
         start, base = stop, int(ends[stop - 1])
 

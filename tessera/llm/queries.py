@@ -5,30 +5,97 @@ Tokenizer files are read from the folder named by the environment variable ``TOK
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import map_texts
 from tessera.llm.byte_bpe import ByteVocabulary
 from tessera.llm.exact_dedup import exact_duplicates
+from tessera.llm.host_reputation import judge_pages, url_path
+from tessera.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from tessera.llm.packing import pack_documents
+from tessera.llm.quality_rules import RuleModel, fit_quality_rules, score_quality
 from tessera.llm.simhash import near_duplicates
 from tessera.llm.token_count import count_tokens
+from tessera.llm.warc import read_archives, with_revisits, write_archives
 from tessera.plans.tables import read_table
+from tessera.session import scratch_path
 
 #: Tokens of a training sequence.
 SEQUENCE_TOKENS = 2048
 
+#: Labelled documents that the quality rules are learned from, chosen by a hash of their id.
+QUALITY_SAMPLE = 20_000
+#: Addresses whose verdict is fixed: a host with its subdomains, and the start of a path.
+URL_RULES = [
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
+]
+
+
+def fold(doc_id: Column, folds: int) -> Column:
+    """The part of a cross-validation split that a document belongs to; NULL without an id."""
+    return F.crc32(doc_id.cast("string")) % folds
+
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def language_model(documents: DataFrame) -> LanguageModel:
+    """Learn languages from the ``lang`` column of four fifths of the documents."""
+    return fit_language_model(documents.where(fold(F.col("doc_id"), 5) != 0), order=F.xxhash64("doc_id"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, held_out, lang_pred, score, runs) of every document; ``held_out`` ones taught the model nothing."""
+    documents = read_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"])
+    found = identify_languages(documents.select("doc_id", "text"), language_model(documents))
+    return found.select("doc_id", F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score", "runs")
+
+
+def quality_model(documents: DataFrame, labels: DataFrame) -> RuleModel:
+    """Learn quality from a sample of the labels of two thirds of the documents."""
+    known = labels.where((fold(F.col("doc_id"), 3) != 1) & F.col("quality").isNotNull()).select("doc_id", "quality")
+    sample = known.orderBy(F.xxhash64("doc_id"), "quality").limit(QUALITY_SAMPLE)
+    return fit_quality_rules(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, held_out, score, predicted) of every document; ``held_out`` ones taught the model nothing."""
+    documents = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    found = score_quality(documents, quality_model(documents, read_table(spark, tables_dir, "labels", ["doc_id", "quality"])))
+    return found.select("doc_id", F.coalesce(fold(F.col("doc_id"), 3) == 1, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(page_id, host, path, rule, verdict, good_share, outcomes) of every page's address.
+
+    The outcomes that make a host's reputation are the quality labels of the documents taken from
+    its pages; a page's address ends in the id of its document.
+    """
+    pages = read_table(spark, tables_dir, "pages", ["page_id", "url"])
+    labels = read_table(spark, tables_dir, "labels", ["doc_id", "quality"]).groupBy("doc_id").agg(F.min("quality").alias("good"))
+    document = F.regexp_extract(url_path(F.col("url")), r"/(\d+)[^/]*$", 1).try_cast("long")
+    return judge_pages(pages.withColumn("doc_id", document).join(labels, "doc_id", "left"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(page_id, payload_bytes, payload_digest, record_type, refers_to, intact) of every page, read back from WARC files."""
+    folder = scratch_path(spark, "archives")
+    pages = with_revisits(read_table(spark, tables_dir, "pages", ["page_id", "url", "html"]))
+    write_archives(pages, folder, datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    page = lambda record: F.regexp_extract(record, r"<urn:page:(\d+)>", 1).try_cast("long")
+    return read_archives(spark, folder).select(
+        page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", page(F.col("refers_to")).alias("refers_to"), "intact"
+    )
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): every document encoded to bytes-level tokens and decoded.
 

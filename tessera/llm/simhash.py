@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tessera.llm.batches import map_texts
+from tessera.llm.batches import map_identified
 from tessera.llm.components import components
 from tessera.session import checkpoint_root
 
@@ -37,13 +37,12 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 def fingerprints(df: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, fp) of every row; ``fp`` holds the 64 bits as a signed long. NULL and empty texts give 0."""
-    kind = df.schema[id_col].dataType.simpleString()
 
-    def work(rows: pa.RecordBatch, texts: pa.StringArray) -> pa.RecordBatch:
+    def work(texts: pa.StringArray) -> list[pa.Array]:
         found = [fingerprint(text, shingle) for text in texts.cast(pa.binary()).to_pylist()]
-        return pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.array(found, np.uint64).view(np.int64))], ["id", "fp"])
+        return [pa.array(np.array(found, np.uint64).view(np.int64))]
 
-    return map_texts(df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", work, f"id {kind}, fp long")
+    return map_identified(df, id_col, text_col, work, "fp long").withColumnRenamed(id_col, "id")
 
 
 def close_pairs(fps: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from tessera.llm.batches import map_texts, sums, white_space_words
+from tessera.llm.batches import map_identified, sums, white_space_words
 
 
 class WordMerges:
@@ -101,20 +101,16 @@ def count_tokens(df: DataFrame, tokenizer_path: str, limit: int, id_col: str = "
     A NULL text counts as empty: 0 bytes, 0 tokens. Repeated rows each give a row, a NULL id stays
     NULL, and other columns are not read. ``tokenizer_path`` must exist on every executor.
     """
-    kind = df.schema[id_col].dataType.simpleString()
     merges: list[WordMerges] = []
 
-    def work(rows: pa.RecordBatch, texts: pa.StringArray) -> pa.RecordBatch:
+    def work(texts: pa.StringArray) -> list[pa.Array]:
         if not merges:
             merges.append(WordMerges(tokenizer_path))
         offsets, codes, words = white_space_words(texts)
         counts = np.fromiter(map(merges[0].count, words.to_pylist()), np.int64, len(words))
         merges[0].known.clear()
         n_tokens = sums(counts[codes], offsets)
-        n_bytes = texts.cast(pa.binary())
-        lengths = pc.binary_length(n_bytes).cast(pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [rows.column(0), lengths, pa.array(n_tokens), pa.array(n_tokens > limit)], ["id", "n_bytes", "n_tokens", "over_limit"]
-        )
+        lengths = pc.binary_length(texts).cast(pa.int64())
+        return [lengths, pa.array(n_tokens), pa.array(n_tokens > limit)]
 
-    return map_texts(df.select(df[id_col].alias("id"), df[text_col].alias("text")), "text", work, f"id {kind}, n_bytes long, n_tokens long, over_limit boolean").withColumnRenamed("id", id_col)
+    return map_identified(df, id_col, text_col, work, "n_bytes long, n_tokens long, over_limit boolean")
