@@ -23,6 +23,7 @@ from tessera.llm.packing import pack_documents
 from tessera.llm.quality_rules import RuleModel, fit_quality_rules, score_quality
 from tessera.llm.simhash import near_duplicates
 from tessera.llm.token_count import count_tokens
+from tessera.llm.top_k_search import search
 from tessera.llm.warc import read_archives, with_revisits, write_archives
 from tessera.plans.tables import read_table
 from tessera.session import scratch_path
@@ -130,6 +131,12 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(query_id, rank, doc_id, score): the ten best matches among all documents for every hundredth one's whole text."""
+    documents = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return search(documents, documents.where("doc_id % 100 = 0"), k=10)
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document: near-duplicates share a component."""
     return near_duplicates(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), shingle=3)
