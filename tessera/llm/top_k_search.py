@@ -23,7 +23,7 @@ from tessera.session import scratch_path
 #: Saturation of repeated terms and weight of a document's length in BM25.
 K1, B = 1.2, 0.75
 #: Documents of one block of a shard.
-BLOCK = 32
+BLOCK = 64
 #: Characters of query text that are searched for in one pass over the index.
 QUERY_CHARS = 32 << 20
 _MARKS = ".,;:!?\"'()[]{}<>|*#$%&/\\-_=+~`"
@@ -34,9 +34,9 @@ def terms_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, pa.StringAr
     offsets, codes, words = white_space_words(texts)
     terms = pc.utf8_trim(pc.utf8_lower(words), characters=_MARKS).dictionary_encode()
     code = terms.indices.to_numpy()[codes]
-    text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))
     kept = pc.not_equal(terms.dictionary, "").to_numpy(zero_copy_only=False)[code]
-    return text[kept], code[kept].astype(np.int64), terms.dictionary
+    return text[kept], code[kept], terms.dictionary
 
 
 def runs(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +52,7 @@ def build_index(df: DataFrame, mean_words: float, id_col: str, text_col: str) ->
 
     def work(rows: pa.RecordBatch, texts: pa.StringArray) -> pa.RecordBatch:
         doc, term, terms = terms_of(texts)
-        pair, times = np.unique(term * len(texts) + doc, return_counts=True)
+        pair, times = np.unique(term * np.int64(len(texts)) + doc, return_counts=True)
         term, doc = np.divmod(pair, max(1, len(texts)))
         length = np.bincount(doc, times, len(texts))
         # Documents with the same leading word (so mostly of one language) and of like length are
@@ -69,7 +69,7 @@ def build_index(df: DataFrame, mean_words: float, id_col: str, text_col: str) ->
         ids = pa.ListArray.from_arrays(pa.array([0, len(order)], pa.int32()), rows.column(0).take(pa.array(order)))
         return pa.RecordBatch.from_arrays([ids, *(pa.array([bytes(x)], pa.binary()) for x in data)], schema.names)
 
-    return map_texts(df.select(F.col(id_col), F.col(text_col).alias("_text")), "_text", work, schema, slice_bytes=16 << 20)
+    return map_texts(df.select(F.col(id_col), F.col(text_col).alias("_text")), "_text", work, schema, slice_bytes=12 << 20)
 
 
 @dataclass
@@ -113,7 +113,7 @@ class Shard:
             if len(scores) >= k:
                 least = max(least, np.partition(scores, -k)[-k])
                 found, scores = found[scores >= least], scores[scores >= least]
-            at, step = at + step, step * 2
+            at, step = at + step, step * 8
         return found, scores
 
 
@@ -149,7 +149,7 @@ def _search_block(index: DataFrame, queries: pa.Table, count: int, k: int, schem
     """The best documents of every shard for one block of queries."""
     ids = queries["query_id"].combine_chunks()
     text, term, terms = terms_of(queries["text"].combine_chunks().cast(pa.string()))
-    pairs = np.unique(text * max(1, len(terms)) + term)
+    pairs = np.unique(text * np.int64(max(1, len(terms))) + term)
     text, term = np.divmod(pairs, max(1, len(terms)))
     context = index.sparkSession.sparkContext
     wanted = context.broadcast(terms)
