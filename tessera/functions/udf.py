@@ -56,14 +56,13 @@ def register_python_table_function(spark: SparkSession, name: str, fn: Callable[
 
 def _compile_jar(spark: SparkSession) -> str:
     """Compile the bundled Java sources into a jar in a fresh scratch folder and return its path."""
-    import pyspark
-
     root = scratch_path(spark, "jvm-build")
     # javac needs a local folder; ADD JAR then ships the jar from the driver to every executor.
     build = local_path(root) if root.startswith(("file:", "/")) else tempfile.mkdtemp(prefix="tessera-jvm-")
     classes = os.path.join(build, "classes")
     os.makedirs(classes, exist_ok=True)
-    spark_jars = os.path.join(os.path.dirname(pyspark.__file__), "jars", "*")
+    # The running JVM knows where Spark's classes are, wherever the Python package came from.
+    spark_jars = spark.sparkContext._jvm.java.lang.System.getProperty("java.class.path")
     sources = [os.path.join(JVM_SOURCE_DIR, f) for f in sorted(os.listdir(JVM_SOURCE_DIR)) if f.endswith(".java")]
     javac = shutil.which("javac")
     jar_tool = shutil.which("jar")

@@ -1,8 +1,8 @@
 """Approximate aggregates whose size does not grow with the data.
 
-* ``distinct_estimate``  - HyperLogLog distinct count, exact below a small cardinality.
-* ``heavy_hitters``      - Misra-Gries frequent items: every item above a share of the total,
-                           with counts of bounded error, from mergeable per-partition summaries.
+* ``distinct_estimate``  - distinct count by a theta sketch, exact for small numbers.
+* ``heavy_hitters``      - frequent items: every item above a share of the total, with counts of
+                           bounded error.
 * ``quantiles``          - Greenwald-Khanna percentiles via ``percentile_approx``.
 """
 
@@ -10,82 +10,35 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hll_lg_k_for(relative_error: float) -> int:
-    """log2 of the HLL register count whose standard error (1.04 / sqrt(K)) is a fifth of the bound."""
-    k = (5 * 1.04 / relative_error) ** 2
-    return int(min(21, max(4, math.ceil(math.log2(k)))))
-
-
-def distinct_estimate(df: DataFrame, col: str, relative_error: float = 0.02, exact_below: int = 1000) -> DataFrame:
+def distinct_estimate(df: DataFrame, col: str, log_entries: int = 16) -> DataFrame:
     """One row: ``tokens`` (exact row count) and ``distinct_words`` (estimated distinct values).
 
-    Every partition builds a DataSketches HLL sketch of fixed size; sketches merge by register
-    maximum, so the estimate depends neither on row order nor on partitioning. When the estimate
-    is small enough that the true number could be below ``exact_below``, the exact number is
-    computed instead (a distinct over few values), so small answers are exact.
+    A theta sketch of fixed size holds up to 2^``log_entries`` hash values, so smaller numbers are
+    exact and larger ones have a standard error of 2^-(``log_entries`` / 2), here 0.4 %.
     """
-    spark = df.sparkSession
-    lg_k = hll_lg_k_for(relative_error)
-    row = df.agg(
-        F.count(F.lit(1)).alias("tokens"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).alias("distinct_words"),
-    ).first()
-    if row["distinct_words"] < exact_below * 2:
-        return df.agg(F.count(F.lit(1)).alias("tokens"), F.count_distinct(F.col(col)).alias("distinct_words"))
-    return spark.createDataFrame([(row["tokens"], row["distinct_words"])], "tokens bigint, distinct_words bigint")
-
-
-def misra_gries_capacity(error_share: float) -> int:
-    """Counters needed so that every count is under-estimated by at most ``error_share`` of all."""
-    return int(math.ceil(1.0 / error_share))
-
-
-def _misra_gries_partition(capacity: int, col: str):
-    def run(batches):
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch[col].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * capacity:
-                counts = _reduce(counts, capacity)
-        counts = _reduce(counts, capacity)
-        yield pd.DataFrame({"word": counts.index.astype(object), "n": counts.values.astype("int64")})
-
-    return run
-
-
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters: subtract the next largest count from all, drop the rest."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
+    distinct = F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), log_entries))
+    return df.agg(F.count(F.lit(1)).alias("tokens"), distinct.alias("distinct_words"))
 
 
 def heavy_hitters(df: DataFrame, col: str, share: float = 0.001, error_share: float = 0.0005) -> DataFrame:
     """Items whose count is at least ``share`` of all rows: (word, n_est, tokens).
 
-    Each partition keeps a Misra-Gries summary of ``capacity`` counters, which under-counts any
-    item by at most its rows / (capacity + 1). Summaries are summed by item over a shuffle of at
-    most ``capacity`` rows per partition, so the total error is at most ``tokens / (capacity + 1)``
-    whatever the partitioning. With that error below half of ``error_share``, reporting estimates
-    of at least ``share - error_share / 2`` of the total keeps every item of true share ``share``
-    and none below ``share - error_share``. The exact total is a separate JVM-side count used as
-    a scalar subquery, so the Python summary pass runs once.
+    A frequent-items sketch tracks a fixed number of items and misjudges a count by at most 3.5
+    rows in that number. With this error below half of ``error_share``, reporting estimates of at
+    least ``share - error_share / 2`` of the total keeps every item of true share ``share`` and
+    none below ``share - error_share``.
     """
-    margin = error_share / 2.0
-    capacity = misra_gries_capacity(margin)
-    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _misra_gries_partition(capacity, col), "word string, n bigint"
-    )
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n_est"))
-    tokens = df.agg(F.count(F.lit(1)).alias("tokens")).scalar()
-    return merged.where(F.col("n_est") >= tokens * (share - margin)).select("word", "n_est", tokens.alias("tokens"))
+    margin = error_share / 2
+    least = share - margin
+    tracked = 1 << math.ceil(math.log2(3.5 / margin) + 2)
+    most = math.ceil(1 / (least - margin))
+    top = F.call_function("approx_top_k", F.col(col), F.lit(most), F.lit(tracked))
+    found = df.agg(F.count(F.lit(1)).alias("tokens"), top.alias("top")).select("tokens", F.inline("top").alias("word", "n_est"))
+    return found.where(F.col("n_est") >= F.col("tokens") * least).select("word", "n_est", "tokens")
 
 
 def quantiles(values: Column, probabilities: list[float], accuracy: int = 10000) -> Column:

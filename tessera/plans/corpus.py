@@ -259,7 +259,7 @@ def line_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(tokens, distinct_words): exact token total and estimated vocabulary (within 2 %)."""
     words = explode_tokens(corpus(spark, tables_dir, ["line"]), "space", token_col="word")
-    return sketches.distinct_estimate(words, "word", relative_error=0.02, exact_below=1000)
+    return sketches.distinct_estimate(words, "word")
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:

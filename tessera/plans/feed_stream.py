@@ -16,12 +16,12 @@ from tessera.operators.tokens import explode_tokens
 from tessera.session import scratch_path
 from tessera.sources.messages import table_stream
 from tessera.streaming import arrival, dedup, live, ranking, upsert
-from tessera.streaming.runner import end_marker, run_available
-from tessera.streaming.windowed import start_parquet, windowed_word_counts
+from tessera.streaming.runner import run_available, run_replay
+from tessera.streaming.windowed import start_parquet
 
 TABLE = "feed_messages"
-# Longest delivery lag the jobs wait for before closing a window or forgetting a message.
-MAX_LAG = "25 hours"
+# What identifies a message.
+MESSAGE = ["subscription", "msg_id"]
 
 
 def _run_to_parquet(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -39,18 +39,19 @@ def read_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sliding_window_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Space-token counts per 60-second window sliding by 10 seconds, from the stream.
 
-    Every micro-batch's counts are merged into a count table keyed by (window, word), so no
-    row is ever dropped as late and no streaming state is held.
+    Every micro-batch's counts are merged into a count table keyed by 10-second slot and word, so
+    no row is ever dropped as late and no streaming state is held. Each slot's counts are then
+    added to the six windows that hold it.
     """
     stream = table_stream(spark, tables_dir, TABLE)
     words = explode_tokens(stream, "space", "line", keep=["ts"], token_col="word")
-    keyed = words.select(F.window("ts", "60 seconds", "10 seconds").alias("w"), "word").select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word"
-    )
-    keys = ["window_start", "window_end", "word"]
+    keyed = words.select(F.window("ts", "10 seconds").start.alias("slot"), "word")
     table, ckpt = scratch_path(spark, "sliding-table"), scratch_path(spark, "sliding-ckpt")
-    run_available(upsert.start_count_upsert(keyed, table, keys, ckpt))
-    return upsert.read_count_table(spark, table, keys)
+    run_available(upsert.start_count_upsert(keyed, table, ["slot", "word"], ckpt))
+    slots = upsert.read_count_table(spark, table, ["slot", "word"])
+    windows = slots.select(F.window("slot", "60 seconds", "10 seconds").alias("w"), "word", "n")
+    counts = windows.groupBy("w", "word").agg(F.sum("n").alias("n"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n")
 
 
 def stream_top_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -73,23 +74,35 @@ def windowed_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per (subscription, msg_id) with its first delivery and number of deliveries."""
-    stream = table_stream(spark, tables_dir, TABLE, keep=["subscription", "msg_id", "ingest_ts", "data"])
-    stream = end_marker(spark, stream)
-    summary = dedup.delivery_summary(stream, ["subscription", "msg_id"], "ts", "ingest_ts", "data", MAX_LAG)
-    out = _run_to_parquet(spark, summary, "dedup")
-    return out.select(
-        "subscription", "msg_id", F.col("ts").alias("publish_ts"), "data", "first_ingest_ts", "deliveries"
+    """One row per (subscription, msg_id) with its first delivery and number of deliveries.
+
+    The stream passes each message on once, at its first delivery, and counts deliveries apart;
+    both are brought together here.
+    """
+    folder = _first_deliveries(spark, tables_dir)
+    first = dedup.read_first_deliveries(spark, folder).withColumn("deliveries", F.lit(0).cast("bigint"))
+    counts = dedup.read_deliveries(spark, folder, MESSAGE)
+    both = first.withColumn("row", F.struct("ts", "data", "ingest_ts")).unionByName(counts, allowMissingColumns=True)
+    joined = both.groupBy(*MESSAGE).agg(F.any_value("row", True).alias("row"), F.sum("deliveries").alias("deliveries"))
+    return joined.select(
+        *MESSAGE, F.col("row.ts").alias("publish_ts"), "row.data", F.col("row.ingest_ts").alias("first_ingest_ts"), "deliveries"
     )
 
 
+def _first_deliveries(spark: SparkSession, tables_dir: str) -> str:
+    """Run the deduplicating stream over the table and return its folder."""
+    stream = table_stream(spark, tables_dir, TABLE, keep=[*MESSAGE, "ingest_ts", "data"])
+    out, ckpt = scratch_path(spark, "dedup-out"), scratch_path(spark, "dedup-ckpt")
+    run_available(dedup.start_first_deliveries(stream, MESSAGE, "ingest_ts", out, ckpt))
+    return out
+
+
 def stream_word_count_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 10-second window word counts counting every message once, however often delivered."""
-    stream = table_stream(spark, tables_dir, TABLE, keep=["subscription", "msg_id"])
-    stream = end_marker(spark, stream)
-    once = dedup.first_deliveries(stream, ["subscription", "msg_id"], "ts", MAX_LAG)
-    counts = windowed_word_counts(once, "10 seconds", delay=None)
-    return _run_to_parquet(spark, counts, "dedup-counts").select("window_start", "window_end", "word", "n")
+    first = dedup.read_first_deliveries(spark, _first_deliveries(spark, tables_dir))
+    words = explode_tokens(first, "space", "line", keep=["ts"], token_col="word")
+    counts = words.groupBy(F.window("ts", "10 seconds").alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n")
 
 
 def windowed_top_words(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -109,14 +122,15 @@ def windowed_top_words(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     return top_k_per_group(counts, ["window_start"], k, words_by_count()).select("window_start", "rank", "word", "n")
 
 
-def stream_word_count_live(spark: SparkSession, tables_dir: str, idle: str = "2 seconds") -> DataFrame:
+def stream_word_count_live(spark: SparkSession, tables_dir: str, idle: str = "2 seconds", delay: str = "2 days") -> DataFrame:
     """Live windowed word counts whose windows close when the watermark passes or when idle.
 
-    Runs on a processing-time trigger until the input is read and every window has closed.
+    Runs on a processing-time trigger until the input is read and every window has closed. A row
+    more than ``delay`` behind the latest one is dropped.
     Columns: window_start, window_end, word, n, closed_by ("watermark" or "idle").
     """
     stream = table_stream(spark, tables_dir, TABLE)
-    counts = live.live_windowed_word_counts(stream, "10 seconds", idle=idle, delay=MAX_LAG)
+    counts = live.live_windowed_word_counts(stream, "10 seconds", idle=idle, delay=delay)
     out, ckpt = scratch_path(spark, "live-out"), scratch_path(spark, "live-ckpt")
     query = (
         counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", ckpt)
@@ -134,13 +148,11 @@ def stream_word_count(spark: SparkSession, tables_dir: str, delay_seconds: float
     window_start, window_end, word, n, csv_line.
     """
     stream = table_stream(spark, tables_dir, TABLE, keep=["ingest_ts"])
-    stream = end_marker(spark, stream, ("ts", "ingest_ts"))
     out, state, ckpt = (scratch_path(spark, f"arrival-{p}") for p in ("out", "state", "ckpt"))
-    run_available(
-        arrival.start_arrival_word_count(
-            stream, out, state, ckpt, 10, delay_seconds, event_col="ts", arrival_col="ingest_ts", line_col="line"
-        )
+    start = lambda rows: arrival.start_arrival_word_count(
+        rows, out, state, ckpt, 10, delay_seconds, event_col="ts", arrival_col="ingest_ts", line_col="line"
     )
+    run_replay(start, stream, ("ts", "ingest_ts"))
     return arrival.read_closed_windows(spark, state)
 
 
@@ -151,7 +163,6 @@ def late_message_audit(spark: SparkSession, tables_dir: str, delay_seconds: floa
     per-batch late counts are kept with its progress (``arrival.late_rows``).
     """
     stream = table_stream(spark, tables_dir, TABLE, keep=["msg_id", "subscription", "publish_ts", "ingest_ts"])
-    stream = end_marker(spark, stream, ("ts", "ingest_ts"))
     out, state, ckpt = (scratch_path(spark, f"audit-{p}") for p in ("out", "state", "ckpt"))
     audit = ("msg_id", "subscription", "publish_ts", "ingest_ts")
     run_available(

@@ -7,6 +7,7 @@ runs and how it is chosen.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,23 +56,30 @@ def top_words_java_tokenizer(spark: SparkSession, tables_dir: str, k: int = 5) -
     return top_words(corpus(spark, tables_dir, ["line"]), tok, k)
 
 
-def first_available_tokenizer(spark: SparkSession) -> tuple[str, Tokenizer]:
-    """The first reachable tokenizer: the published Python one, then the JVM one, then built-in.
+def first_available_tokenizer(spark: SparkSession, services: Sequence[str]) -> tuple[str, Tokenizer]:
+    """The first of ``services`` that works here, whatever the session ran before.
 
-    The Python service counts as reachable when the session has published the table function
-    ``apostrophe_tokens`` (see ``sql_tokenizer_function``); its rule then runs as an Arrow UDF.
-    The JVM service is reachable when the letter-run class loads. The built-in fallback is the
-    contraction rule.
+    ``python`` is the apostrophe rule as a Python function, ``jvm`` the letter-run class (it needs
+    a JDK or a built jar) and ``builtin`` the contraction rule, which always works.
     """
-    if udf.python_function_available(spark, APOSTROPHE_TOKENS_FUNCTION):
-        return "python", udf.python_tokenizer(apostrophe_words, name="python")
-    if udf.jvm_function_available(spark, udf.LETTER_RUNS_CLASS):
-        return "jvm", udf.register_jvm_tokenizer(spark, LETTER_RUNS_FUNCTION)
+    for service in services:
+        if service == "python":
+            return service, udf.python_tokenizer(apostrophe_words, name="python")
+        if service == "jvm":
+            try:
+                return service, udf.register_jvm_tokenizer(spark, LETTER_RUNS_FUNCTION)
+            except (RuntimeError, OSError):
+                continue
+        if service == "builtin":
+            break
+        raise ValueError(f"no tokenizer service is called {service!r}")
     return "builtin", resolve_tokenizer("contraction")
 
 
-def tokenizer_service_fallback(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def tokenizer_service_fallback(
+    spark: SparkSession, tables_dir: str, k: int = 5, services: Sequence[str] = ("python", "jvm", "builtin")
+) -> DataFrame:
     """(rank, word, n, line, tokenizer): the top k words under the first reachable tokenizer."""
-    source, tok = first_available_tokenizer(spark)
+    source, tok = first_available_tokenizer(spark, services)
     ranked = top_words(corpus(spark, tables_dir, ["line"]), tok, k)
     return ranked.withColumn("tokenizer", F.lit(source))

@@ -47,6 +47,6 @@ def read_message_stream(
 
 
 def table_stream(spark: SparkSession, tables_dir: str, table: str, **kwargs) -> DataFrame:
-    """Stream one Parquet table file of a folder (``<tables_dir>/<table>.parquet``) as messages."""
-    opts = {"pathGlobFilter": f"{table}.parquet", **kwargs.pop("options", {})}
-    return read_message_stream(spark, tables_dir, "parquet", options=opts, **kwargs)
+    """Stream a Parquet table of a folder as messages: ``<tables_dir>/<table>.parquet``, a file or a folder of files."""
+    # A pattern, because a streaming source takes a plain path for a folder only.
+    return read_message_stream(spark, f"{tables_dir.rstrip('/')}/{table}[.]parquet", "parquet", **kwargs)

@@ -15,7 +15,7 @@ Each micro-batch (a static DataFrame in ``foreachBatch``):
    batch_id=<n>`` (h is the hour of the window end), so closing lists one folder per hour and
    reads only the hours it closes, however many batches have run;
 4. closes the windows whose end the new watermark has passed: their totals are written once,
-   as ``word,n`` text under ``<output>/window_start=<epoch s>`` and as Parquet under
+   as ``word,n`` text under ``<output>/batch_id=<n>/window_start=<epoch s>`` and as Parquet under
    ``<state>/closed``.
 
 Every write of batch n is keyed by n or by the windows it closes and overwrites, so a batch
@@ -39,12 +39,16 @@ END_HOUR = "end_hour"
 HOUR_US = 3_600_000_000
 
 
-def _progress(spark: SparkSession, state: str, batch_id: int) -> int | None:
-    """Largest event time (µs) of all batches before ``batch_id``; None before the first."""
+PROGRESS_SCHEMA = "max_event_us bigint, last_arrival_us bigint, mark_us bigint, late_rows bigint, rows bigint"
+CLOSED_SCHEMA = "window_start timestamp, window_end timestamp, word string, n bigint, csv_line string"
+
+
+def _progress(spark: SparkSession, state: str, batch_id: int) -> tuple[int | None, int | None, int | None]:
+    """Of all batches before ``batch_id``, in µs: largest event time, last arrival, and largest event time before that arrival."""
     if batch_id == 0:
-        return None
+        return None, None, None
     row = spark.read.parquet(f"{state}/progress/batch_id={batch_id - 1}").first()
-    return row["max_event_us"]
+    return row["max_event_us"], row["last_arrival_us"], row["mark_us"]
 
 
 def _open_hours(spark: SparkSession, folder: str) -> list[int]:
@@ -91,17 +95,19 @@ def start_arrival_word_count(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _progress(spark, state, batch_id)
+        before, last_arrival, old = _progress(spark, state, batch_id)
         base = batch.select(
             F.unix_micros(F.col(arrival_col)).alias("_arrival_us"),
             F.unix_micros(F.col(event_col)).alias("_event_us"),
-            F.col(line_col).alias("_line"),
+            *([F.col(line_col).alias("_line")] if count_words else []),
             F.col(event_col).alias("_event"),
             F.col(arrival_col).alias("_arrival"),
             *[F.col(c) for c in audit_cols],
         ).cache()
         marks = arrival_watermarks(base, "_event", "_arrival", materialize=False)
-        seen = F.lit(before).cast("bigint")
+        # Rows that arrived together may come in two batches: neither makes the other late.
+        tied = F.col("_arrival_us") == F.lit(last_arrival).cast("bigint")
+        seen = F.when(tied, F.lit(old).cast("bigint")).otherwise(F.lit(before).cast("bigint"))
         rows = base.join(marks, "_arrival_us", "left").withColumn(
             "_watermark", F.greatest(F.col("_raw_watermark"), seen) - F.lit(delay_us)
         )
@@ -109,8 +115,11 @@ def start_arrival_word_count(
         rows = rows.withColumn("_late", F.coalesce(F.col("_window_end") <= F.col("_watermark"), F.lit(False))).cache()
         try:
             totals = rows.agg(
-                F.max("_event_us").alias("batch_max"), F.count_if("_late").alias("late_rows"), F.count(F.lit(1)).alias("rows")
+                F.max("_event_us").alias("batch_max"), F.count_if("_late").alias("late_rows"), F.count(F.lit(1)).alias("rows"),
+                F.min("_arrival_us").alias("first"), F.max("_arrival_us").alias("last"), (F.max("_watermark") + delay_us).alias("mark"),
             ).first()
+            if last_arrival is not None and totals["first"] is not None and totals["first"] < last_arrival:
+                raise ValueError(f"batch {batch_id} holds rows that arrived before those of an earlier batch")
             if count_words:
                 kept = rows.where(~F.col("_late")).select(F.col("_window_end").alias(WINDOW_END_US), "_line")
                 words = explode_tokens(kept, tokenizer, "_line", keep=[WINDOW_END_US], token_col="word")
@@ -135,14 +144,16 @@ def start_arrival_word_count(
             rows.unpersist()
             base.unpersist()
 
-        seen_so_far = [v for v in (before, totals["batch_max"]) if v is not None]
-        max_event = max(seen_so_far) if seen_so_far else None
+        largest = lambda *values: max((v for v in values if v is not None), default=None)
+        mark = largest(old, totals["mark"])
         spark.createDataFrame(
-            [(max_event, totals["late_rows"], totals["rows"])], "max_event_us bigint, late_rows bigint, rows bigint"
+            [(largest(before, totals["batch_max"]), largest(last_arrival, totals["last"]), mark, totals["late_rows"], totals["rows"])],
+            PROGRESS_SCHEMA,
         ).write.mode("overwrite").parquet(f"{state}/progress/batch_id={batch_id}")
 
-        old_mark = None if before is None else before - delay_us
-        new_mark = None if max_event is None else max_event - delay_us
+        # More rows of the last arrival may follow, so only what came before it closes windows.
+        old_mark = None if old is None else old - delay_us
+        new_mark = None if mark is None else mark - delay_us
         if new_mark is None or not count_words:
             return
         low = None if old_mark is None else old_mark // HOUR_US
@@ -171,13 +182,14 @@ def start_arrival_word_count(
                 closed.select("csv_line", F.unix_seconds("window_start").alias("window_start"))
                 .repartition("window_start")
                 .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("window_start")
-                .text(out)
+                .text(f"{out}/batch_id={batch_id}")
             )
         finally:
             closed.unpersist()
 
+    spark = stream.sparkSession
+    spark.createDataFrame([], CLOSED_SCHEMA).write.mode("overwrite").parquet(f"{state}/closed/batch_id=-1")
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -1,39 +1,58 @@
 """Removing redelivered messages from a stream.
 
-A message is identified by its keys (subscription and message id); every delivery of it carries
-the same event time. Dedup state is bounded by an event-time watermark: a key is forgotten once
-the watermark passes its event time, so ``delay`` must exceed the longest delivery lag.
+``start_first_deliveries`` recognises copies of any age: the keys of all messages seen so far lie
+in files, and each micro-batch is held against them. ``first_deliveries`` keeps recent keys in
+streaming state instead, for sources whose longest delivery lag is known.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
-def first_deliveries(stream: DataFrame, keys: Sequence[str], event_col: str, delay: str = "25 hours") -> DataFrame:
-    """Each message once, emitted on its first delivery."""
+def first_deliveries(stream: DataFrame, keys: Sequence[str], event_col: str, delay: str) -> DataFrame:
+    """Each message once, emitted on its first delivery; a copy later than ``delay`` counts as new."""
     return stream.withWatermark(event_col, delay).dropDuplicatesWithinWatermark(list(keys))
 
 
-def delivery_summary(
-    stream: DataFrame,
-    keys: Sequence[str],
-    event_col: str,
-    arrival_col: str,
-    payload_col: str,
-    delay: str = "25 hours",
-) -> DataFrame:
-    """One row per message once the watermark passes its event time.
+def start_first_deliveries(
+    stream: DataFrame, keys: Sequence[str], arrival_col: str, output_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Write each message once, on its first delivery, to ``<output>/first``, and count its deliveries apart.
 
-    Columns: keys, the event time, the payload of the first delivery, ``first_ingest_ts``
-    and ``deliveries``.
+    Each micro-batch writes folders of its own with overwrite, so replaying a batch after a failure
+    repeats nothing. A NULL key equals a NULL key.
     """
-    marked = stream.withWatermark(event_col, delay)
-    return marked.groupBy(*keys, event_col).agg(
-        F.min_by(F.col(payload_col), F.col(arrival_col)).alias(payload_col),
-        F.min(arrival_col).alias("first_ingest_ts"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
+    out, spark, keys = output_dir.rstrip("/"), stream.sparkSession, list(keys)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        first = F.min_by(F.struct(*[c for c in batch.columns if c not in keys]), F.col(arrival_col))
+        messages = batch.groupBy(*keys).agg(first.alias("first"), F.count(F.lit(1)).alias("deliveries"))
+        messages.select(*keys, "deliveries").write.mode("overwrite").parquet(f"{out}/deliveries/batch_id={batch_id}")
+        seen = batch.sparkSession.read.schema(stream.select(*keys).schema.add("batch_id", "integer")).parquet(f"{out}/first")
+        seen = seen.where(F.col("batch_id") < batch_id).select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        new = messages.join(seen, same, "left_anti").select(*keys, "first.*")
+        new.write.mode("overwrite").parquet(f"{out}/first/batch_id={batch_id}")
+
+    none = spark.createDataFrame([], stream.schema)
+    none.write.mode("overwrite").parquet(f"{out}/first/batch_id=-1")
+    none.groupBy(*keys).agg(F.count(F.lit(1)).alias("deliveries")).write.mode("overwrite").parquet(f"{out}/deliveries/batch_id=-1")
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_first_deliveries(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every message so far, as first delivered."""
+    return spark.read.parquet(f"{output_dir.rstrip('/')}/first").drop("batch_id")
+
+
+def read_deliveries(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
+    """(keys..., deliveries): the number of rows of every message so far."""
+    return spark.read.parquet(f"{output_dir.rstrip('/')}/deliveries").groupBy(*keys).agg(F.sum("deliveries").alias("deliveries"))

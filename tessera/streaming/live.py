@@ -11,6 +11,7 @@ while each key still holds many words (few Python calls, small state rows).
 
 from __future__ import annotations
 
+import math
 import time
 
 import pandas as pd
@@ -99,9 +100,9 @@ def live_windowed_word_counts(
     )
 
 
-def run_until_drained(query: StreamingQuery, timeout_seconds: float = 300.0, poll_seconds: float = 0.5) -> StreamingQuery:
+def run_until_drained(query: StreamingQuery, timeout_seconds: float | None = None, poll_seconds: float = 0.5) -> StreamingQuery:
     """Stop a live query once it has read its input and holds no more state."""
-    deadline = time.time() + timeout_seconds
+    deadline = math.inf if timeout_seconds is None else time.time() + timeout_seconds
     seen_input = False
     while time.time() < deadline:
         if query.exception() is not None:

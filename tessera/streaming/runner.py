@@ -1,13 +1,15 @@
 """Running streams: start to a sink, run to the end of the available input, report metrics.
 
-``end_marker`` closes every event-time window at the end of a finite replay: a watermark only
+``run_replay`` closes every event-time window at the end of a finite replay: a watermark only
 moves with the largest event time seen, so the last windows of a finite input would otherwise
-stay open. The marker is one row far in the future with NULL payload and keys, so it yields no
-token and no group of its own is ever emitted.
+stay open. After all input, one more batch brings rows far in the future with NULL payload and
+keys, so they yield no token and no group of their own is ever emitted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,25 +19,25 @@ from tessera.session import scratch_path
 END_OF_STREAM = "2200-01-01 00:00:00"
 
 
-def end_marker(
-    spark: SparkSession, stream: DataFrame, time_col: str | tuple[str, ...] = "ts", scratch: str | None = None
-) -> DataFrame:
-    """``stream`` followed by one far-future row (NULL elsewhere) that closes every window.
+def run_replay(start: Callable[[DataFrame], StreamingQuery], stream: DataFrame, time_col: str | tuple[str, ...] = "ts") -> StreamingQuery:
+    """Run the job that ``start`` makes of a stream over all available input, then close its windows.
 
-    ``time_col`` names the time column, or several (event and arrival time) set to the far future.
+    ``start`` is called twice with the same checkpoint: the second run finds only the end marker,
+    which is a batch of its own however many batches the input took. The job must not be resumed
+    with new input afterwards.
     """
     time_cols = (time_col,) if isinstance(time_col, str) else tuple(time_col)
-    folder = scratch or scratch_path(spark, "end-marker")
-    schema = stream.schema
-    row = spark.range(1).select(
-        *[
-            (F.to_timestamp(F.lit(END_OF_STREAM)) if f.name in time_cols else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
+    spark, folder = stream.sparkSession, scratch_path(stream.sparkSession, "end-marker")
+    spark.createDataFrame([], stream.schema).write.parquet(folder)
+    with_marker = stream.unionByName(spark.readStream.schema(stream.schema).parquet(folder))
+    run_available(start(with_marker))
+    # Two moments: what closes a window must have come before the latest arrival.
+    time = F.to_timestamp(F.lit(END_OF_STREAM)) + F.make_dt_interval(secs=F.col("id"))
+    row = spark.range(2).coalesce(1).select(
+        *[(time if f.name in time_cols else F.lit(None)).cast(f.dataType).alias(f.name) for f in stream.schema.fields]
     )
-    row.write.mode("overwrite").parquet(folder)
-    marker = spark.readStream.schema(schema).parquet(folder)
-    return stream.unionByName(marker)
+    row.write.mode("append").parquet(folder)
+    return run_available(start(with_marker))
 
 
 def run_available(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
@@ -56,7 +58,3 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
         for op in progress.get("stateOperators", []) or []:
             total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
     return total
-
-
-def rows_read(query: StreamingQuery) -> int:
-    return sum(int(p.get("numInputRows", 0) or 0) for p in query.recentProgress)

@@ -60,9 +60,9 @@ def test_replay_in_several_batches_with_a_restart(spark, tmp_path):
     half = len(chunks) // 2
     land(chunks[:half], 0)
     run()
-    # The end of the replay: one far-future row with no text closes the remaining windows.
+    # The end of the replay: far-future rows with no text close the remaining windows.
     far = datetime.datetime(2200, 1, 1, tzinfo=datetime.timezone.utc)
-    land(chunks[half:] + [[[(far, far, None)]]], half)
+    land(chunks[half:] + [[[(far, far, None), (far, far + datetime.timedelta(seconds=1), None)]]], half)
     run()
 
     got = collections.Counter()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.sources.messages import read_message_stream
 from tessera.streaming import ranking, upsert
-from tessera.streaming.runner import dropped_by_watermark, end_marker, run_available
+from tessera.streaming.runner import dropped_by_watermark, run_available, run_replay
 from tessera.streaming.windowed import start_word_count_files, windowed_word_counts
 
 SCHEMA = "ts timestamp, line string"
@@ -48,12 +48,10 @@ def windows_written(spark, out):
 
 
 def run_once(spark, replay, out, ckpt, flush=False, delay="0 seconds"):
-    stream = replay.stream()
-    if flush:
-        stream = end_marker(spark, stream)
-    q = start_word_count_files(windowed_word_counts(stream, "10 seconds", delay=delay), out, ckpt)
-    run_available(q, 120)
-    return q
+    def start(stream):
+        return start_word_count_files(windowed_word_counts(stream, "10 seconds", delay=delay), out, ckpt)
+
+    return run_replay(start, replay.stream()) if flush else run_available(start(replay.stream()), 120)
 
 
 def test_one_window_sums_a_repeated_word(spark, tmp_path):
