@@ -110,5 +110,7 @@ def score_quality(df: DataFrame, model: RuleModel, id_col: str = "doc_id", text_
     """
     statistics = text_statistics(F.col(text_col))
     rows = df.select(F.col(id_col), *[column.alias(name) for name, column in statistics.items()])
+    # A filter on the score stays above the generator. Below it, every rule would count its statistics anew.
+    rows = rows.select(id_col, F.inline(F.array(F.struct(*statistics))))
     scored = rows.select(id_col, model.score({name: F.col(name) for name in statistics}).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
