@@ -7,7 +7,7 @@ words where Unicode case folding needs it, and per-partition summaries for heavy
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import text_format as tf
@@ -196,6 +196,63 @@ def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     return top_k_per_group(counts, ["path"], k, words_by_count()).select("path", "rank", "word", "n")
 
 
+def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """(path, rank, word, n, files, score): the ``k`` letter words that tell each file from the others.
+
+    The score is n * ln(all files / files holding the word), to six decimals.
+    """
+    lines = corpus(spark, tables_dir, ["path", "line"])
+    counts = token_counts(lines, "letters", keys=["path"])
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = lines.select(F.count_distinct("path")).scalar()
+    score = F.round(F.col("n") * F.log(all_files / F.col("files")), 6).alias("score")
+    scored = counts.join(files, "word").select("path", "word", "n", "files", score)
+    ranked = top_k_per_group(scored, ["path"], k, words_by_count(n="score"))
+    return ranked.select("path", "rank", "word", "n", "files", "score")
+
+
+# --- speeches -------------------------------------------------------------------------------
+
+#: A line that opens a speech: a name in capitals, directly followed by a full stop or TAB.
+SPEECH_OPENING = "^ *(\\p{Lu}{2,}(?: \\p{Lu}{2,})*)[.\t]"
+#: Lines of a file that are looked through in order by one task.
+SPEECH_BLOCK = 50_000
+
+
+def speaker_speech_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(path, speaker, speeches, words, longest_speech): who speaks how much in each play.
+
+    A speech runs from its opening to the next one of the file. Files are read in blocks of lines,
+    so a long one is shared by many tasks; what a block holds before its first opening belongs to
+    the last speech of the blocks before. A line ingested twice counts once.
+    """
+    rows = corpus(spark, tables_dir, ["line_id", "path", "line_no", "line"])
+    lines = rows.groupBy("path", "line_no").agg(F.min_by("line", "line_id").alias("line"))
+    speaker = F.regexp_extract("line", SPEECH_OPENING, 1)
+    said = F.regexp_replace("line", SPEECH_OPENING, "")
+    lines = lines.select(
+        "path", "line_no", F.floor(F.col("line_no") / SPEECH_BLOCK).alias("block"),
+        F.when(speaker != "", F.struct("line_no", speaker.alias("speaker"))).alias("opening"),
+        F.size(tokens(said, "letters")).alias("words"),
+    )
+    in_order = Window.partitionBy("path", "block").orderBy("line_no")
+    parts = lines.withColumn("speech", F.last("opening", ignorenulls=True).over(in_order)).groupBy("path", "block", "speech").agg(
+        F.sum("words").alias("words")
+    )
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = parts.groupBy("path", "block").agg(F.max("speech").alias("last"))
+    before = blocks.select("path", "block", F.last("last", ignorenulls=True).over(earlier).alias("before"))
+    speeches = (
+        parts.join(before, ["path", "block"])
+        .groupBy("path", F.coalesce("speech", "before").alias("speech"))
+        .agg(F.sum("words").alias("words"))
+        .where(F.col("speech").isNotNull())
+    )
+    return speeches.groupBy("path", F.col("speech.speaker").alias("speaker")).agg(
+        F.count(F.lit(1)).alias("speeches"), F.sum("words").alias("words"), F.max("words").alias("longest_speech")
+    )
+
+
 # --- profiles -------------------------------------------------------------------------------
 
 

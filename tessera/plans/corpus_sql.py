@@ -125,3 +125,22 @@ GROUP BY t HAVING count(*) >= 2
 COUNT_LINES = "SELECT CAST(count(*) AS BIGINT) AS n FROM corpus_lines"
 
 DEBUG_TAP = "SELECT line_id, path, line_no, line FROM corpus_lines"
+
+FILE_KEYWORDS = f"""
+WITH c AS ({_counts(LETTER_TOKENS, "path")}),
+     s AS (SELECT path, word, n, CAST(count(*) OVER (PARTITION BY word) AS BIGINT) AS files,
+                  round(n * ln((SELECT count(DISTINCT path) FROM corpus_lines) / count(*) OVER (PARTITION BY word)), 6) AS score FROM c)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, files, score
+FROM s QUALIFY rank <= 10
+"""
+
+SPEAKER_SPEECH_STATS = r"""
+WITH l AS (SELECT path, line_no, arg_min(line, line_id) AS line FROM corpus_lines GROUP BY ALL),
+     o AS (SELECT *, regexp_extract(line, '^ *(\p{Lu}{2,}(?: \p{Lu}{2,})*)[.\t]', 1) AS name,
+                  regexp_replace(line, '^ *(\p{Lu}{2,}(?: \p{Lu}{2,})*)[.\t]', '') AS said FROM l),
+     s AS (SELECT path, name, len(regexp_extract_all(said, '\p{L}+')) AS words,
+                  count(*) FILTER (WHERE name <> '') OVER (PARTITION BY path ORDER BY line_no) AS speech FROM o),
+     t AS (SELECT path, speech, max(name) AS speaker, sum(words) AS words FROM s WHERE speech > 0 GROUP BY ALL)
+SELECT path, speaker, CAST(count(*) AS BIGINT) AS speeches, CAST(sum(words) AS BIGINT) AS words, CAST(max(words) AS BIGINT) AS longest_speech
+FROM t GROUP BY ALL
+"""

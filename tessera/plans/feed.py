@@ -18,7 +18,7 @@ from tessera.functions import text_format as tf
 from tessera.operators import sketches
 from tessera.operators.aggregate import top_k, top_k_per_group, words_by_count
 from tessera.operators.lateness import mark_late
-from tessera.operators.tokens import TokenizerSpec, explode_tokens
+from tessera.operators.tokens import TokenizerSpec, explode_tokens, token_counts
 from tessera.operators.windows import sliding, tumbling
 from tessera.plans.tables import read_spread
 
@@ -194,3 +194,30 @@ def subscription_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFram
         .select("subscription", "hour_start", "deliveries", "messages",
                 (F.col("deliveries") - F.col("messages")).alias("redeliveries"), "null_payloads")
     )
+
+
+def beside_hour_before(counts: DataFrame, *keys: str) -> DataFrame:
+    """(hour_start, keys..., n, previous_n): every hour's ``n`` with that of the hour directly before, 0 where there is none."""
+    none = F.lit(0).cast("bigint")
+    twice = F.array(
+        F.struct("hour_start", F.col("n"), none.alias("previous_n")),
+        F.struct((F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"), none.alias("n"), F.col("n").alias("previous_n")),
+    )
+    return counts.select(*keys, F.inline(twice)).groupBy("hour_start", *keys).agg(F.sum("n").alias("n"), F.sum("previous_n").alias("previous_n"))
+
+
+def trending_words_hourly(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """(hour_start, rank, word, n, previous_n, rise): the ``k`` letter words whose share of an hour's text rose most.
+
+    Shares of one hour have the same two denominators, so they are ranked by whole numbers.
+    """
+    df = messages(spark, tables_dir, ["publish_ts", "data"]).select(utc_hour(F.col("publish_ts")).alias("hour_start"), "data")
+    counts = token_counts(df, "letters", "data", keys=["hour_start"])
+    totals = beside_hour_before(counts.groupBy("hour_start").agg(F.sum("n").alias("n")))
+    totals = totals.select("hour_start", F.col("n").alias("total"), F.greatest("previous_n", F.lit(1)).alias("previous_total"))
+    words = beside_hour_before(counts, "word").where(F.col("n") > 0).join(totals, "hour_start")
+    whole = lambda name: F.col(name).cast("decimal(19,0)")
+    gain = whole("n") * whole("previous_total") - whole("previous_n") * whole("total")
+    ranked = top_k_per_group(words.withColumn("gain", gain).where("gain > 0"), ["hour_start"], k, words_by_count(n="gain"))
+    rise = F.col("n") / F.col("total") - F.col("previous_n") / F.col("previous_total")
+    return ranked.select("hour_start", "rank", "word", "n", "previous_n", rise.alias("rise"))

@@ -121,3 +121,24 @@ SELECT subscription, date_trunc('hour', publish_ts) AS hour_start, CAST(count(*)
        CAST(count(*) FILTER (WHERE data IS NULL) AS BIGINT) AS null_payloads
 FROM feed_messages GROUP BY ALL
 """
+
+TRENDING_WORDS_HOURLY = r"""
+WITH t AS (SELECT make_timestamp(epoch_us(publish_ts) // 3600000000 * 3600000000) AS hour_start,
+                  unnest(regexp_extract_all(data, '\p{L}+')) AS word FROM feed_messages),
+     c AS (SELECT hour_start, word, count(*) AS n FROM t GROUP BY ALL),
+     h AS (SELECT hour_start, count(*) AS total FROM t GROUP BY ALL),
+     r AS (SELECT c.hour_start, c.word, c.n, coalesce(p.n, 0) AS previous_n, h.total, coalesce(q.total, 1) AS previous_total
+           FROM c JOIN h USING (hour_start)
+           LEFT JOIN h q ON q.hour_start = c.hour_start - INTERVAL 1 HOUR
+           LEFT JOIN c p ON p.hour_start = c.hour_start - INTERVAL 1 HOUR AND p.word = c.word)
+SELECT hour_start,
+       CAST(row_number() OVER (PARTITION BY hour_start ORDER BY n * previous_total - previous_n * total DESC, word) AS INTEGER) AS rank,
+       word, n, previous_n, n / total - previous_n / previous_total AS rise
+FROM r WHERE n * previous_total > previous_n * total QUALIFY rank <= 5
+"""
+
+STREAM_UNKNOWN_WORDS = r"""
+SELECT word, CAST(count(*) AS BIGINT) AS n, min(publish_ts) AS first_publish_ts, CAST(count(DISTINCT subscription) AS BIGINT) AS subscriptions
+FROM (SELECT publish_ts, subscription, unnest(regexp_extract_all(data, '\p{L}+')) AS word FROM feed_messages)
+WHERE word NOT IN (SELECT unnest(regexp_extract_all(line, '\p{L}+')) FROM corpus_lines) GROUP BY word
+"""

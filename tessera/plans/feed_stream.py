@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tessera.operators.aggregate import top_k_per_group, words_by_count
 from tessera.operators.tokens import explode_tokens
+from tessera.plans.tables import read_table
 from tessera.session import scratch_path
 from tessera.sources.messages import table_stream
 from tessera.streaming import arrival, dedup, live, ranking, upsert
-from tessera.streaming.runner import run_available, run_replay
+from tessera.streaming.runner import end_marker, run_available, run_replay
 from tessera.streaming.windowed import start_parquet
 
 TABLE = "feed_messages"
@@ -172,3 +173,50 @@ def late_message_audit(spark: SparkSession, tables_dir: str, delay_seconds: floa
         )
     )
     return arrival.read_late_rows(spark, state, audit)
+
+
+def stream_unknown_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(word, n, first_publish_ts, subscriptions) of the letter words in messages that no corpus line holds.
+
+    The corpus words are written once. Every micro-batch leaves them out and merges the rest into
+    a table by word and subscription, which is complete after each batch.
+    """
+    known = scratch_path(spark, "known-words")
+    explode_tokens(read_table(spark, tables_dir, "corpus_lines", ["line"]), "letters", token_col="word").distinct().write.parquet(known)
+    stream = table_stream(spark, tables_dir, TABLE, keep=["data", "subscription"])
+    words = explode_tokens(stream, "letters", "data", keep=["ts", "subscription"], token_col="word")
+    unknown = words.join(spark.read.parquet(known), "word", "left_anti")
+    table, ckpt, keys = scratch_path(spark, "unknown-words"), scratch_path(spark, "unknown-ckpt"), ["word", "subscription"]
+    run_available(upsert.start_count_upsert(unknown, table, keys, ckpt, least=["ts"]))
+    return upsert.read_count_table(spark, table, keys, least=["ts"]).groupBy("word").agg(
+        F.sum("n").alias("n"), F.min("ts").alias("first_publish_ts"), F.count(F.lit(1)).alias("subscriptions")
+    )
+
+
+def stream_word_count_batches(spark: SparkSession, tables_dir: str, batches: int = 8, folder: str | None = None) -> DataFrame:
+    """(window_start, word, n, batch): the windowed word count, with the micro-batch that closed each window.
+
+    The table's time of arrival is cut into ``batches`` equal spans, and each lands as one
+    micro-batch of a stream that is stopped after it and resumed for the next. Landed rows, window
+    files, state and checkpoint lie in ``folder``: a run that broke off goes on from there.
+    """
+    root = folder or scratch_path(spark, "word-count-batches")
+    rows = read_table(spark, tables_dir, TABLE, ["publish_ts", "ingest_ts", "data"]).select(
+        F.col("publish_ts").cast("timestamp").alias("ts"), F.col("ingest_ts").cast("timestamp").alias("arrival"),
+        F.coalesce("data", F.lit("")).alias("line"),
+    )
+    first, last = rows.agg(F.min(F.unix_micros("arrival")), F.max(F.unix_micros("arrival"))).first()
+    starts = [(first or 0) - (i * ((first or 0) - (last or 0))) // batches for i in range(batches)]
+    for i, start in enumerate([*starts, None]):
+        if start is None:
+            span = end_marker(spark, rows.schema, ("ts", "arrival"))
+        else:
+            span = rows.where(F.col("arrival") >= F.timestamp_micros(F.lit(start)))
+            if i + 1 < batches:
+                span = span.where(F.col("arrival") < F.timestamp_micros(F.lit(starts[i + 1])))
+        if not upsert.is_written(spark, f"{root}/landed/span={i}"):
+            span.write.mode("overwrite").parquet(f"{root}/landed/span={i}")
+        landed = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(f"{root}/landed")
+        run_available(arrival.start_arrival_word_count(landed, f"{root}/windows", f"{root}/state", f"{root}/checkpoint", whole_arrivals=True))
+    closed = arrival.read_closed_windows(spark, f"{root}/state", "batch_id")
+    return closed.select("window_start", "word", "n", F.least("batch_id", F.lit(batches - 1)).cast("int").alias("batch"))

@@ -6,7 +6,7 @@ NULL, empty or malformed. Rows compare with NULL equal to NULL and strings taken
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.tables import read_spread
@@ -72,18 +72,23 @@ def json_export(
     password: str | None = None,
     driver: str | None = None,
     debug: bool = False,
+    num_partitions: int = 1,
+    balance_expr: str | None = None,
 ) -> DataFrame:
     """Run ``query`` over JDBC and render every row as a JSON array line.
 
-    With ``output_dir`` the lines are written to a new text folder. Returns the rows with their
-    ``json_line``.
+    With ``output_dir`` the lines are written to a new text folder. ``num_partitions`` and
+    ``balance_expr`` read the query in parallel (see ``read_jdbc_query``). Returns the rows with
+    their ``json_line``.
     """
     from tessera.operators.debug import debug_tap
     from tessera.sources.jdbc import read_jdbc_query
     from tessera.sources.text import write_text_lines
 
-    rows = debug_tap(read_jdbc_query(spark, url, query=query, user=user, password=password, driver=driver), debug)
-    out = json_lines(rows)
+    rows = read_jdbc_query(
+        spark, url, query=query, user=user, password=password, driver=driver, num_partitions=num_partitions, balance_expr=balance_expr
+    )
+    out = json_lines(debug_tap(rows, debug))
     if output_dir is not None:
         write_text_lines(out, output_dir, "json_line")
     return out
@@ -108,3 +113,27 @@ def registry_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count_distinct("nome").alias("variants"), F.sum("rows").alias("rows"), F.count_distinct("id").alias("ids"))
         .where(F.col("variants") >= 2)
     )
+
+
+def name_key(name: Column) -> Column:
+    """A name without regard to case, Unicode composition and the amount of white space."""
+    from tessera.functions import unicode as uni
+    from tessera.functions.tokenize import WHITESPACE
+
+    runs = "[" + "".join(f"\\x{{{ord(c):X}}}" for c in WHITESPACE) + "]+"
+    return F.btrim(F.regexp_replace(uni.lower_nfc(uni.nfc(name)), runs, " "))
+
+
+def reconcile_names(people: DataFrame, customers: DataFrame) -> DataFrame:
+    """(name_key, people, customers, cpfs): who is in the person files, in the customer table or in both.
+
+    ``people`` has a column ``nome``, ``customers`` has ``nome`` and ``cpf``. Rows are counted by
+    their name as written first, so Python folds each spelling once. NULL and empty names are left out.
+    """
+    none = F.lit(0).cast("bigint")
+    count = F.count(F.lit(1))
+    files = people.groupBy("nome").agg(count.alias("people")).select("nome", F.lit(None).cast("string").alias("cpf"), "people", none.alias("customers"))
+    table = customers.groupBy("nome", "cpf").agg(count.alias("customers")).select("nome", "cpf", none.alias("people"), "customers")
+    keyed = files.unionByName(table).where(F.col("nome").isNotNull()).select(name_key(F.col("nome")).alias("name_key"), "cpf", "people", "customers")
+    by_cpf = keyed.where(F.col("name_key") != "").groupBy("name_key", "cpf").agg(F.sum("people").alias("people"), F.sum("customers").alias("customers"))
+    return by_cpf.groupBy("name_key").agg(F.sum("people").alias("people"), F.sum("customers").alias("customers"), F.count("cpf").alias("cpfs"))

@@ -81,13 +81,16 @@ def start_arrival_word_count(
     audit_cols: tuple[str, ...] = (),
     count_words: bool = True,
     debug: bool = False,
+    whole_arrivals: bool = False,
 ) -> StreamingQuery:
     """Start the job; see the module notes for the folders it keeps.
 
     With ``audit_cols`` every late row is also written, with those columns, its window end and
     the watermark that dropped it, under ``<state>/late/batch_id=<n>``. With ``count_words``
     off, only the lateness (progress and audit) is kept: no window counts or files. With
-    ``debug`` every closed (window, word, n) is logged once on the executors.
+    ``debug`` every closed (window, word, n) is logged once on the executors. With
+    ``whole_arrivals`` the caller promises that rows of one arrival time never come in two batches,
+    so a batch closes windows up to its own latest event time.
     """
     out, state = output_dir.rstrip("/"), state_dir.rstrip("/")
     step_us = window_seconds * 1_000_000
@@ -145,7 +148,7 @@ def start_arrival_word_count(
             base.unpersist()
 
         largest = lambda *values: max((v for v in values if v is not None), default=None)
-        mark = largest(old, totals["mark"])
+        mark = largest(before, totals["batch_max"]) if whole_arrivals else largest(old, totals["mark"])
         spark.createDataFrame(
             [(largest(before, totals["batch_max"]), largest(last_arrival, totals["last"]), mark, totals["late_rows"], totals["rows"])],
             PROGRESS_SCHEMA,
@@ -195,9 +198,9 @@ def start_arrival_word_count(
     return writer.start()
 
 
-def read_closed_windows(spark: SparkSession, state_dir: str) -> DataFrame:
-    """(window_start, window_end, word, n, csv_line) of every window closed so far."""
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/closed").select("window_start", "window_end", "word", "n", "csv_line")
+def read_closed_windows(spark: SparkSession, state_dir: str, *more: str) -> DataFrame:
+    """(window_start, window_end, word, n, csv_line) of every window closed so far; ``batch_id`` on request."""
+    return spark.read.parquet(f"{state_dir.rstrip('/')}/closed").select("window_start", "window_end", "word", "n", "csv_line", *more)
 
 
 def late_rows(spark: SparkSession, state_dir: str) -> int:

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tessera.session import scratch_path
 
@@ -31,13 +32,16 @@ def run_replay(start: Callable[[DataFrame], StreamingQuery], stream: DataFrame,
     spark.createDataFrame([], stream.schema).write.parquet(folder)
     with_marker = stream.unionByName(spark.readStream.schema(stream.schema).parquet(folder))
     run_available(start(with_marker))
-    # Two moments: what closes a window must have come before the latest arrival.
+    end_marker(spark, stream.schema, time_cols).write.mode("append").parquet(folder)
+    return run_available(start(with_marker))
+
+
+def end_marker(spark: SparkSession, schema: StructType, time_cols: tuple[str, ...]) -> DataFrame:
+    """Rows that close every window: two moments, as what closes one must have come before the latest arrival."""
     time = F.to_timestamp(F.lit(END_OF_STREAM)) + F.make_dt_interval(secs=F.col("id"))
-    row = spark.range(2).coalesce(1).select(
-        *[(time if f.name in time_cols else F.lit(None)).cast(f.dataType).alias(f.name) for f in stream.schema.fields]
+    return spark.range(2).coalesce(1).select(
+        *[(time if f.name in time_cols else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
     )
-    row.write.mode("append").parquet(folder)
-    return run_available(start(with_marker))
 
 
 def run_available(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:

@@ -5,16 +5,24 @@ Each micro-batch's counts are aggregated per key and written as that batch's del
 its own delta and adds nothing twice. Every ``compact_every`` batches the deltas are folded into
 a snapshot (``<table>/snapshot/upto=<n>``: the previous snapshot plus the deltas after it), so
 a read takes the latest snapshot and only the deltas written since, however long the stream has
-run. No streaming state is held, so the table absorbs rows however late they arrive.
+run. No streaming state is held, so the table absorbs rows however late they arrive. Beside the
+count, a table can keep the least value of other columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has finished writing ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
 def _numbered_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]:
@@ -28,13 +36,13 @@ def _numbered_folders(spark: SparkSession, folder: str, prefix: str) -> list[int
     found = []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(head) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if st.isDirectory() and name.startswith(head) and is_written(spark, f"{folder}/{name}"):
             found.append(int(name[len(head):]))
     return sorted(found)
 
 
-def _current(spark: SparkSession, table_dir: str, keys: Sequence[str], upto: int | None = None) -> DataFrame | None:
-    """Latest snapshot plus later deltas (up to ``upto``), not yet summed; None if empty."""
+def _current(spark: SparkSession, table_dir: str, keys: Sequence[str], least: Sequence[str] = (), upto: int | None = None) -> DataFrame:
+    """Latest snapshot plus later deltas (up to ``upto``), one row for each key."""
     root = table_dir.rstrip("/")
     snapshots = [n for n in _numbered_folders(spark, f"{root}/snapshot", "upto") if upto is None or n <= upto]
     base = snapshots[-1] if snapshots else None
@@ -42,17 +50,16 @@ def _current(spark: SparkSession, table_dir: str, keys: Sequence[str], upto: int
               if (base is None or n > base) and (upto is None or n <= upto)]
     parts = [f"{root}/snapshot/upto={base}"] if base is not None else []
     parts += [f"{root}/delta/batch_id={n}" for n in deltas]
-    if not parts:
-        return None
-    return spark.read.parquet(*parts).select(*keys, "n")
+    return _merged(spark.read.parquet(*parts), keys, least, F.sum("n"))
+
+
+def _merged(rows: DataFrame, keys: Sequence[str], least: Sequence[str], amount: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(amount.cast("bigint").alias("n"), *[F.min(c).alias(c) for c in least])
 
 
-def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], upto: int) -> None:
+def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], upto: int, least: Sequence[str] = ()) -> None:
     """Fold the latest snapshot and the deltas up to batch ``upto`` into ``snapshot/upto=<upto>``."""
-    rows = _current(spark, table_dir, keys, upto)
-    if rows is not None:
-        summed = rows.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
-        summed.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/snapshot/upto={upto}")
+    _current(spark, table_dir, keys, least, upto).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/snapshot/upto={upto}")
 
 
 def start_count_upsert(
@@ -63,31 +70,30 @@ def start_count_upsert(
     count_col: str | None = None,
     available_now: bool = True,
     compact_every: int = 50,
+    least: Sequence[str] = (),
 ) -> StreamingQuery:
     """Merge each micro-batch of ``rows`` into the count table at ``table_dir``.
 
     ``rows`` holds the ``keys`` and, if ``count_col`` is given, a count to add; otherwise every
-    row adds one.
+    row adds one. Of the columns ``least`` the table keeps the least value for each key.
     """
     keys = list(keys)
     root = table_dir.rstrip("/")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         amount = F.sum(count_col) if count_col else F.count(F.lit(1))
-        delta = batch.groupBy(*keys).agg(amount.cast("bigint").alias("n"))
-        delta.write.mode("overwrite").parquet(f"{root}/delta/batch_id={batch_id}")
+        _merged(batch, keys, least, amount).write.mode("overwrite").parquet(f"{root}/delta/batch_id={batch_id}")
         if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, root, keys, batch_id)
+            compact(batch.sparkSession, root, keys, batch_id, least)
 
+    # An empty delta, so that the table can be read, with its types, before the first batch.
+    types = StructType([*(rows.schema[k] for k in keys), StructField("n", LongType()), *(rows.schema[c] for c in least)])
+    rows.sparkSession.createDataFrame([], types).write.mode("overwrite").parquet(f"{root}/delta/batch_id=-1")
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_count_table(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The table's current rows: (keys..., n), the latest snapshot plus later deltas, summed."""
-    rows = _current(spark, table_dir, keys)
-    if rows is None:
-        fields = ", ".join(f"{k} string" for k in keys)
-        return spark.createDataFrame([], f"{fields}, n bigint")
-    return rows.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
+def read_count_table(spark: SparkSession, table_dir: str, keys: Sequence[str], least: Sequence[str] = ()) -> DataFrame:
+    """The table's current rows: (keys..., n, least...), the latest snapshot plus later deltas."""
+    return _current(spark, table_dir, keys, least)

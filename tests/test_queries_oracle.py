@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import corpus, corpus_sql, feed, feed_sql, people, people_sql, registry, registry_sql
+from tessera.plans import corpus, corpus_sql, feed, feed_sql, feed_stream, people, people_sql, registry, registry_sql
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -51,6 +51,10 @@ CASES = [
     (feed.delivery_lateness, feed_sql.DELIVERY_LATENESS),
     (feed.attribute_key_counts, feed_sql.ATTRIBUTE_KEY_COUNTS),
     (feed.subscription_hourly_volume, feed_sql.SUBSCRIPTION_HOURLY_VOLUME),
+    (corpus.file_keywords, corpus_sql.FILE_KEYWORDS),
+    (corpus.speaker_speech_stats, corpus_sql.SPEAKER_SPEECH_STATS),
+    (feed.trending_words_hourly, feed_sql.TRENDING_WORDS_HOURLY),
+    (feed_stream.stream_unknown_words, feed_sql.STREAM_UNKNOWN_WORDS),
 ]
 
 
