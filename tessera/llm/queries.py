@@ -78,11 +78,12 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(page_id, host, path, rule, verdict, good_share, outcomes) of every page's address.
 
     The outcomes that make a host's reputation are the quality labels of the documents taken from
-    its pages; a page's address ends in the id of its document.
+    its pages; the last part of a page's path, with or without a slash after it, starts with the id
+    of its document.
     """
     pages = read_table(spark, tables_dir, "pages", ["page_id", "url"])
     labels = read_table(spark, tables_dir, "labels", ["doc_id", "quality"]).groupBy("doc_id").agg(F.min("quality").alias("good"))
-    document = F.regexp_extract(url_path(F.col("url")), r"/(\d+)[^/]*$", 1).try_cast("long")
+    document = F.regexp_extract(url_path(F.col("url")), r"/(\d+)[^/]*/?$", 1).try_cast("long")
     return judge_pages(pages.withColumn("doc_id", document).join(labels, "doc_id", "left"), URL_RULES)
 
 

@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 
-from tessera.llm import host_reputation, warc
+from tessera.llm import host_reputation, queries, warc
 
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("block", "net/es/")]
 
@@ -38,3 +38,12 @@ def test_rules_decide_first_and_hosts_known_to_be_bad_are_blocked(spark):
     assert {r.verdict for r in got if r.host == "bad.x.org"} == {"block"} and {r.verdict for r in got if r.host.endswith("y.org")} == {"allow"}
     odd = {r.page_id: (r.host, r.path, r.rule) for r in got if r.page_id >= 100}
     assert odd == {100: ("a.example.com", "/en/1", "example.com/en/"), 101: ("b.net", "/es/", "net/es/"), 102: ("", "", None), 103: ("", "", None), 104: ("c.com", "", None)}
+
+
+def test_every_form_of_a_page_address_leads_to_its_outcome(spark, tmp_path):
+    forms = ["/7", "/7/", "/7.html", "/7?x", "/7#x", "/en/7/?x", "/7/about", "/"]
+    pages = [(i, f"http://h{i}.example.org{form}") for i, form in enumerate(forms)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame([(7, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {r.page_id: r.outcomes for r in queries.page_verdicts(spark, str(tmp_path)).collect()}
+    assert [got[i] for i in range(len(forms))] == [1, 1, 1, 1, 1, 1, 0, 0]
