@@ -8,6 +8,7 @@ one suffix) really differ: a beta-binomial prior fitted by moments.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -19,6 +20,56 @@ from tessera.session import checkpoint_root
 #: Groups from the widest to the narrowest; every group lies in one group of the level before.
 LEVELS = ("all", "suffix", "domain", "host")
 
+#: Common suffixes of two labels, such as ``co.uk``, below which unrelated sites register their domains.
+#: Not every registry's: a host below a suffix that is missing here shares its domain with its neighbours.
+LONG_SUFFIXES = tuple(
+    f"{second}.{country}"
+    for country, seconds in {
+        "ar": "com edu gob gov int mil net org tur",
+        "at": "ac co gv or",
+        "au": "asn com edu gov id net org",
+        "bd": "ac com edu gov mil net org",
+        "br": "adv art blog com eco edu eng gov ind inf jus leg med mil net org tv",
+        "cn": "ac com edu gov mil net org",
+        "co": "com edu gov mil net nom org",
+        "cy": "ac com gov net org",
+        "ec": "com edu fin gob gov info med mil net org",
+        "eg": "com edu gov mil net org sci",
+        "es": "com edu gob nom org",
+        "fr": "asso com gouv nom prd tm",
+        "gr": "com edu gov net org",
+        "hk": "com edu gov idv net org",
+        "id": "ac biz co desa go mil my net or sch web",
+        "il": "ac co gov idf k12 muni net org",
+        "in": "ac co edu firm gen gov ind mil net nic org res",
+        "jp": "ac ad co ed go gr lg ne or",
+        "ke": "ac co go info me mobi ne or sc",
+        "kr": "ac co go hs kg mil ms ne or pe re sc",
+        "lk": "ac com edu gov net org sch",
+        "mx": "com edu gob net org",
+        "my": "biz com edu gov mil name net org",
+        "ng": "com edu gov mil mobi name net org sch",
+        "nz": "ac co geek gen govt health iwi kiwi maori mil net org parliament school",
+        "pe": "com edu gob mil net nom org",
+        "ph": "com edu gov mil net ngo org",
+        "pk": "biz com edu fam gob gov net org web",
+        "pl": "biz com edu gov info net org",
+        "pt": "com edu gov int nome org publ",
+        "sa": "com edu gov med net org pub sch",
+        "sg": "com edu gov net org per",
+        "th": "ac co go in mi net or",
+        "tr": "av bbs bel biz com dr edu gen gov info k12 name net org pol tel tv web",
+        "tw": "club com ebiz edu game gov idv mil net org",
+        "ua": "com edu gov in net org",
+        "uk": "ac co gov ltd me net nhs org plc police sch",
+        "uy": "com edu gub mil net org",
+        "ve": "co com edu gob gov info mil net org web",
+        "vn": "ac biz com edu gov health info int name net org pro",
+        "za": "ac co edu gov law mil net nom org school web",
+    }.items()
+    for second in seconds.split()
+)
+
 
 def url_host(url: Column) -> Column:
     """What lies between the first ``://`` and the next ``/``, ``?``, ``#`` or the end, A-Z in lower case."""
@@ -60,8 +111,10 @@ def reputations(pages: DataFrame, long_suffixes: Sequence[str] = ()) -> DataFram
     checkpoint_root(pages.sparkSession)
     host = F.col("host")
     suffix = F.substring_index(host, ".", -1)
-    for long in long_suffixes:
-        suffix = F.when(host.endswith(f".{long}"), F.lit(long)).otherwise(suffix)
+    if long_suffixes:
+        # The match that starts first is the longest suffix.
+        long = F.regexp_extract(host, rf"\.({'|'.join(map(re.escape, long_suffixes))})$", 1)
+        suffix = F.when(long != "", long).otherwise(suffix)
     labels = F.size(F.split(suffix, r"\.")) + 1
     counted = pages.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("k"))
     hosts = counted.select(

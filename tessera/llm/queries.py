@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.llm.batches import map_texts
 from tessera.llm.byte_bpe import ByteVocabulary
 from tessera.llm.exact_dedup import exact_duplicates
-from tessera.llm.host_reputation import judge_pages, url_path
+from tessera.llm.host_reputation import LONG_SUFFIXES, judge_pages, url_path
 from tessera.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality_rules import RuleModel, fit_quality_rules, score_quality
@@ -84,7 +84,7 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages", ["page_id", "url"])
     labels = read_table(spark, tables_dir, "labels", ["doc_id", "quality"]).groupBy("doc_id").agg(F.min("quality").alias("good"))
     document = F.regexp_extract(url_path(F.col("url")), r"/(\d+)[^/]*/?$", 1).try_cast("long")
-    return judge_pages(pages.withColumn("doc_id", document).join(labels, "doc_id", "left"), URL_RULES)
+    return judge_pages(pages.withColumn("doc_id", document).join(labels, "doc_id", "left"), URL_RULES, long_suffixes=LONG_SUFFIXES)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,3 +47,12 @@ def test_every_form_of_a_page_address_leads_to_its_outcome(spark, tmp_path):
     spark.createDataFrame([(7, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     got = {r.page_id: r.outcomes for r in queries.page_verdicts(spark, str(tmp_path)).collect()}
     assert [got[i] for i in range(len(forms))] == [1, 1, 1, 1, 1, 1, 0, 0]
+
+
+def test_sites_below_a_shared_suffix_of_two_labels_are_judged_apart(spark, tmp_path):
+    hosts = ["www.bad.co.uk"] * 40 + ["www.good.co.uk"] * 40 + ["new.bad.co.uk", "new.good.co.uk"]
+    pages = [(i, f"http://{host}/{i}") for i, host in enumerate(hosts)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame([(i, int(i >= 40)) for i in range(80)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    share = {r.host: r.good_share for r in queries.page_verdicts(spark, str(tmp_path)).collect()}
+    assert share["new.bad.co.uk"] < 0.3 and share["new.good.co.uk"] > 0.7
