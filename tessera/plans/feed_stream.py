@@ -126,8 +126,8 @@ def windowed_top_words(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
 def stream_word_count_live(spark: SparkSession, tables_dir: str, idle: str = "2 seconds", delay: str = "2 days") -> DataFrame:
     """Live windowed word counts whose windows close when the watermark passes or when idle.
 
-    Runs on a processing-time trigger until the input is read and every window has closed. A row
-    more than ``delay`` behind the latest one is dropped.
+    Runs on a processing-time trigger until the input is read and every window has closed. A window
+    stays open for ``delay`` behind the latest row; rows that come later still are added to its counts.
     Columns: window_start, window_end, word, n, closed_by ("watermark" or "idle").
     """
     stream = table_stream(spark, tables_dir, TABLE)
@@ -138,7 +138,7 @@ def stream_word_count_live(spark: SparkSession, tables_dir: str, idle: str = "2
         .trigger(processingTime="1 second").start(out)
     )
     live.run_until_drained(query)
-    return spark.read.parquet(out)
+    return live.merge_closings(spark.read.parquet(out))
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str, delay_seconds: float = 0.0) -> DataFrame:

@@ -2,9 +2,10 @@
 
 An event-time watermark only moves when new rows arrive, so on a quiet subscription the last
 windows would stay open. Here the word counts of a window are keyed state with a
-processing-time timeout, emitted once: either when a row arrives after the watermark has passed
-the window's end, or when no row for it has arrived for ``idle`` of wall-clock time. Rows older
-than the watermark are dropped by Spark before they reach the state. A window's words are
+processing-time timeout, emitted either when a row arrives after the watermark has passed the
+window's end, or when no row for it has arrived for ``idle`` of wall-clock time. No row is dropped
+as late: one that arrives after its window was emitted opens it again, and its counts follow as
+further rows, which ``merge_closings`` adds to the earlier ones. A window's words are
 spread over ``buckets`` keys by a hash of the word, so a busy window is split across tasks
 while each key still holds many words (few Python calls, small state rows).
 """
@@ -82,7 +83,7 @@ def live_windowed_word_counts(
     line_col: str = "line",
     buckets: int = 8,
 ) -> DataFrame:
-    """(window_start, window_end, word, n, closed_by) emitted once per window and word."""
+    """(window_start, window_end, word, n, closed_by) emitted each time a window closes, with the counts since it last did."""
     marked = stream.withWatermark(time_col, delay)
     words = explode_tokens(marked, tokenizer, line_col, keep=[time_col], token_col="word")
     keyed = words.select(
@@ -100,6 +101,15 @@ def live_windowed_word_counts(
     )
 
 
+def merge_closings(counts: DataFrame) -> DataFrame:
+    """One row per window and word of the emitted ``counts``, however often its window closed.
+
+    ``closed_by`` is "watermark" where any of the closings was.
+    """
+    merged = counts.groupBy("window_start", "window_end", "word").agg(F.sum("n").alias("n"), F.max("closed_by").alias("closed_by"))
+    return merged.select("window_start", "window_end", "word", "n", "closed_by")
+
+
 def run_until_drained(query: StreamingQuery, timeout_seconds: float | None = None, poll_seconds: float = 0.5) -> StreamingQuery:
     """Stop a live query once it has read its input and holds no more state."""
     deadline = math.inf if timeout_seconds is None else time.time() + timeout_seconds

@@ -162,3 +162,15 @@ def test_live_counts_close_idle_windows(spark, tmp_path):
     got = sorted((r.window_start.timestamp() if r.window_start.tzinfo else r.window_start.replace(tzinfo=datetime.timezone.utc).timestamp(),
                   r.word, r.n, r.closed_by) for r in spark.read.parquet(out).collect())
     assert got == [(0.0, "a", 2, "idle"), (0.0, "b", 2, "idle"), (10.0, "c", 1, "idle")]
+
+
+def test_live_counts_hold_late_rows_in_one_row_per_window_and_word(spark, tmp_path, monkeypatch):
+    from tessera.plans import feed_stream
+
+    replay = Replay(spark, str(tmp_path / "in"))
+    for rows in ([(0, "a b a")], [(1000, "c")], [(2000, "d")], [(3, "a late")], [(4, "a")]):
+        replay.land(rows)
+    monkeypatch.setattr(feed_stream, "table_stream", lambda *_: replay.stream())
+    counts = feed_stream.stream_word_count_live(spark, str(tmp_path), idle="1 second", delay="0 seconds")
+    got = sorted((r.n, r.word) for r in counts.collect())
+    assert got == [(1, "b"), (1, "c"), (1, "d"), (1, "late"), (4, "a")]
