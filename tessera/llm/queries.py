@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +20,9 @@ from tessera.llm.byte_bpe import ByteVocabulary
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.host_reputation import LONG_SUFFIXES, judge_pages, url_path
 from tessera.llm.language_id import LanguageModel, fit_language_model, identify_languages
+from tessera.llm.lexical_rank import rank_documents
+from tessera.llm.license_scan import LICENSE_NOTICES, LICENSE_PHRASES, find_templates
+from tessera.llm.merkle import folded, hex_text, leaf_digest, merkle_proofs, siblings_text
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality_rules import RuleModel, fit_quality_rules, score_quality
 from tessera.llm.simhash import near_duplicates
@@ -147,3 +151,44 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit) of every document, against a limit of 2048 tokens."""
     documents = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     return count_tokens(documents, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score) of every document.
+
+    ``base`` columns tell of the verbatim places of license phrases; ``labels`` and ``score`` (the
+    best share of a template's words) also cover longer notices with a few words changed.
+    """
+    documents = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    found = find_templates(documents, [*LICENSE_PHRASES, *LICENSE_NOTICES])
+    found = found.withColumn("base", F.filter("spans", lambda span: (span["template"] < len(LICENSE_PHRASES)) & (span["share"] == 1)))
+    names = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.col(f"{spans}.label"))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"), names("base").alias("base_labels"), names("spans").alias("labels"),
+        F.coalesce(F.array_max("spans.share"), F.lit(0.0)).alias("score"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(item_id, rank, doc_id, score): the 20 documents that match each benchmark item's words best."""
+    documents = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return rank_documents(documents, read_table(spark, tables_dir, "benchmark", ["item_id", "text"]), k=20)
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, leaf, subroot, root, proof_sha256, folded_root, verified) of every document in a manifest by language.
+
+    To show what a manifest reveals, a third of the documents, chosen by a hash of their id, are
+    checked with their text in lower case: those whose text changes by it are not verified.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    documents = read_table(spark, tables_dir, "documents", columns)
+    changed = F.when(fold(F.col("doc_id"), 3) == 0, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    checked = leaf_digest([*map(F.col, columns[:-1]), changed]).alias("checked")
+    found = merkle_proofs(documents, columns, "lang", "doc_id", keep=["doc_id", checked])
+    found = found.withColumn("folded", folded(F.col("row.checked"), F.col("proof")))
+    return found.select(
+        "row.doc_id", *[hex_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")], F.sha2(siblings_text(F.col("proof")), 256).alias("proof_sha256"),
+        hex_text(F.col("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"),
+    )
