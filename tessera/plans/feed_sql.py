@@ -142,3 +142,29 @@ SELECT word, CAST(count(*) AS BIGINT) AS n, min(publish_ts) AS first_publish_ts,
 FROM (SELECT publish_ts, subscription, unnest(regexp_extract_all(data, '\p{L}+')) AS word FROM feed_messages)
 WHERE word NOT IN (SELECT unnest(regexp_extract_all(line, '\p{L}+')) FROM corpus_lines) GROUP BY word
 """
+
+STREAM_REDELIVERY_DELAY = """
+WITH deliveries AS (SELECT DISTINCT subscription, msg_id, ingest_ts FROM feed_messages),
+firsts AS (SELECT *, min(ingest_ts) OVER (PARTITION BY subscription, msg_id) AS first_ingest_ts FROM deliveries)
+SELECT subscription, msg_id, ingest_ts, first_ingest_ts, epoch_us(ingest_ts) - epoch_us(first_ingest_ts) AS delay_us
+FROM firsts WHERE ingest_ts > first_ingest_ts
+"""
+
+SUBSCRIPTION_SILENCES = """
+SELECT subscription, silence_start, silence_end FROM (
+  SELECT subscription, publish_ts AS silence_start, lead(publish_ts) OVER (PARTITION BY subscription ORDER BY publish_ts) AS silence_end
+  FROM feed_messages
+) WHERE epoch_us(silence_end) - epoch_us(silence_start) > 300000000
+"""
+
+MESSAGE_BURSTS = """
+WITH marked AS (
+  SELECT *, coalesce(epoch_us(publish_ts) - epoch_us(lag(publish_ts) OVER w) >= 30000000, true) AS begins
+  FROM feed_messages WINDOW w AS (PARTITION BY subscription ORDER BY publish_ts)
+), numbered AS (
+  SELECT *, sum(begins::int) OVER (PARTITION BY subscription ORDER BY publish_ts ROWS UNBOUNDED PRECEDING) AS burst FROM marked
+)
+SELECT subscription, min(publish_ts) AS burst_start, max(publish_ts) AS burst_end, count(*) AS deliveries,
+  count(DISTINCT msg_id) AS messages, sum(len(string_split(coalesce(data, ''), ' ')))::bigint AS tokens
+FROM numbered GROUP BY subscription, burst
+"""

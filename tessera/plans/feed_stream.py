@@ -16,7 +16,7 @@ from tessera.operators.tokens import explode_tokens
 from tessera.plans.tables import read_table
 from tessera.session import scratch_path
 from tessera.sources.messages import table_stream
-from tessera.streaming import arrival, dedup, live, ranking, upsert
+from tessera.streaming import arrival, bursts, dedup, live, ranking, silences, upsert
 from tessera.streaming.runner import end_marker, run_available, run_replay
 from tessera.streaming.windowed import start_parquet
 
@@ -98,6 +98,31 @@ def _first_deliveries(spark: SparkSession, tables_dir: str) -> str:
     return out
 
 
+def stream_redelivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(subscription, msg_id, ingest_ts, first_ingest_ts, delay_us): every redelivery, with its message's first delivery."""
+    stream = table_stream(spark, tables_dir, TABLE, keep=[*MESSAGE, "ingest_ts"])
+    out, ckpt = scratch_path(spark, "redeliveries-out"), scratch_path(spark, "redeliveries-ckpt")
+    run_available(dedup.start_redeliveries(stream.withColumn("ingest_ts", F.col("ingest_ts").cast("timestamp")), MESSAGE, "ingest_ts", out, ckpt))
+    delay = F.unix_micros("ingest_ts") - F.unix_micros("first_ingest_ts")
+    return dedup.read_redeliveries(spark, out).select(*MESSAGE, "ingest_ts", "first_ingest_ts", delay.alias("delay_us"))
+
+
+def subscription_silences(spark: SparkSession, tables_dir: str, gap_seconds: float = 300) -> DataFrame:
+    """(subscription, silence_start, silence_end): where a subscription published nothing for over ``gap_seconds``."""
+    stream = table_stream(spark, tables_dir, TABLE, keep=["subscription"])
+    out, ckpt = scratch_path(spark, "silences-out"), scratch_path(spark, "silences-ckpt")
+    run_available(silences.start_silences(stream, "subscription", "ts", gap_seconds, out, ckpt))
+    return silences.read_silences(spark, out).where("silence_end IS NOT NULL").withColumnRenamed("key", "subscription")
+
+
+def message_bursts(spark: SparkSession, tables_dir: str, gap_seconds: int = 30) -> DataFrame:
+    """(subscription, burst_start, burst_end, deliveries, messages, tokens): messages less than ``gap_seconds`` apart."""
+    stream = table_stream(spark, tables_dir, TABLE, keep=["subscription", "msg_id"])
+    table, ckpt = scratch_path(spark, "bursts-table"), scratch_path(spark, "bursts-ckpt")
+    run_available(bursts.start_burst_counts(stream, "subscription", "msg_id", "ts", "line", gap_seconds, table, ckpt))
+    return bursts.read_bursts(spark, table, gap_seconds).withColumnRenamed("key", "subscription")
+
+
 def stream_word_count_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 10-second window word counts counting every message once, however often delivered."""
     first = dedup.read_first_deliveries(spark, _first_deliveries(spark, tables_dir))

@@ -1,18 +1,40 @@
-"""Removing redelivered messages from a stream.
+"""Removing redelivered messages from a stream, and telling how late they come.
 
-``start_first_deliveries`` recognises copies of any age: the keys of all messages seen so far lie
-in files, and each micro-batch is held against them. ``first_deliveries`` keeps recent keys in
-streaming state instead, for sources whose longest delivery lag is known.
+What a stream remembers of each message lies in Spark's state store: RocksDB on the executors' disks,
+with a copy in the checkpoint folder. A micro-batch looks up its own messages only, however many
+came before, memory stays bounded, and a copy is recognised however late it comes. Streams must bring
+deliveries in order of arrival from one micro-batch to the next. A NULL key equals a NULL key.
+
+``first_deliveries`` keeps recent keys only, for sources whose longest delivery lag is known.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
+from operator import and_
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
+
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB; the session's own setting returns afterwards."""
+    before = spark.conf.get(_PROVIDER)
+    spark.conf.set(_PROVIDER, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PROVIDER, before)
 
 
 def first_deliveries(stream: DataFrame, keys: Sequence[str], event_col: str, delay: str) -> DataFrame:
@@ -20,39 +42,114 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], event_col: str, del
     return stream.withWatermark(event_col, delay).dropDuplicatesWithinWatermark(list(keys))
 
 
+def _reduced(rows: DataFrame, combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Reduce the rows of every partition of a micro-batch, holding no more than their reduced form."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = None
+        for batch in batches:
+            some = pa.table(batch.columns, batch.schema.names)
+            found = combine(some if found is None else pa.concat_tables([found, some]))
+            found = pa.table(found.columns, found.column_names)  # aggregation may mark columns as never NULL
+        if found is not None:
+            yield from found.combine_chunks().to_batches()
+
+    return rows.mapInArrow(run, StructType([StructField(f.name, f.dataType) for f in rows.schema]))
+
+
+def _reduced_by(rows: DataFrame, keys: list[str], combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """``_reduced`` for all rows with the same ``keys``; before they meet, so that no message gathers its copies."""
+    return _reduced(_reduced(rows, combine).repartition(*keys), combine)
+
+
 def start_first_deliveries(
     stream: DataFrame, keys: Sequence[str], arrival_col: str, output_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Write each message once, on its first delivery, to ``<output>/first``, and count its deliveries apart.
+    """Write each message once, on its first delivery, and count its deliveries apart.
 
-    Each micro-batch writes folders of its own with overwrite, so replaying a batch after a failure
-    repeats nothing. A NULL key equals a NULL key.
+    Each micro-batch writes a folder of its own with overwrite, so replaying a batch after a failure
+    repeats nothing. ``read_first_deliveries`` and ``read_deliveries`` read them.
     """
     out, spark, keys = output_dir.rstrip("/"), stream.sparkSession, list(keys)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        first = F.min_by(F.struct(*[c for c in batch.columns if c not in keys]), F.col(arrival_col))
-        messages = batch.groupBy(*keys).agg(first.alias("first"), F.count(F.lit(1)).alias("deliveries"))
-        messages.select(*keys, "deliveries").write.mode("overwrite").parquet(f"{out}/deliveries/batch_id={batch_id}")
-        seen = batch.sparkSession.read.schema(stream.select(*keys).schema.add("batch_id", "integer")).parquet(f"{out}/first")
-        seen = seen.where(F.col("batch_id") < batch_id).select(*[F.col(k).alias(f"_{k}") for k in keys])
-        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-        new = messages.join(seen, same, "left_anti").select(*keys, "first.*")
-        new.write.mode("overwrite").parquet(f"{out}/first/batch_id={batch_id}")
+    def earliest(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(arrival_col)
+        places = rows.select(keys).append_column("_place", pa.array(range(len(rows)), pa.int64())).group_by(keys).aggregate([("_place", "min")])
+        return rows.take(places["_place_min"])
+
+    def added_up(rows: pa.Table) -> pa.Table:
+        return rows.group_by(keys).aggregate([("deliveries", "sum")]).rename_columns([*keys, "deliveries"])
+
+    first = _reduced_by(stream, keys, earliest).dropDuplicates(keys)
+    counts = _reduced(stream.select(*keys, F.lit(1).cast("long").alias("deliveries")), added_up)
+    both = first.withColumn("first", F.lit(1)).unionByName(counts.withColumn("first", F.lit(0)), allowMissingColumns=True)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("first").parquet(f"{out}/batch_id={batch_id}")
+
+    none = spark.createDataFrame([], both.drop("first").schema)
+    for kind in (0, 1):  # so that the folder can be read before the first batch
+        none.write.mode("overwrite").parquet(f"{out}/batch_id=-1/first={kind}")
+    with state_on_disk(spark):
+        return _started(both.writeStream.foreachBatch(write), checkpoint_dir, available_now)
+
 
-    none = spark.createDataFrame([], stream.schema)
-    none.write.mode("overwrite").parquet(f"{out}/first/batch_id=-1")
-    none.groupBy(*keys).agg(F.count(F.lit(1)).alias("deliveries")).write.mode("overwrite").parquet(f"{out}/deliveries/batch_id=-1")
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def _started(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 def read_first_deliveries(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every message so far, as first delivered."""
-    return spark.read.parquet(f"{output_dir.rstrip('/')}/first").drop("batch_id")
+    return spark.read.parquet(output_dir).where("first = 1").drop("batch_id", "first", "deliveries")
 
 
 def read_deliveries(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
     """(keys..., deliveries): the number of rows of every message so far."""
-    return spark.read.parquet(f"{output_dir.rstrip('/')}/deliveries").groupBy(*keys).agg(F.sum("deliveries").alias("deliveries"))
+    return spark.read.parquet(output_dir).where("first = 0").groupBy(*keys).agg(F.sum("deliveries").alias("deliveries"))
+
+
+def start_redeliveries(
+    stream: DataFrame, keys: Sequence[str], arrival_col: str, output_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Write every delivery of a message after its first one, when it comes: (keys..., arrival, first_arrival).
+
+    Deliveries of a message that arrived at the same time are copies of one. The state of a message
+    is its first arrival and those of the latest micro-batch that held it. Each micro-batch writes a
+    folder of its own with overwrite, so a replayed batch repeats nothing.
+    """
+    out, spark, keys = output_dir.rstrip("/"), stream.sparkSession, list(keys)
+    times = stream.select(*keys, F.array(arrival_col).alias("arrivals"))
+
+    def gathered(rows: pa.Table) -> pa.Table:
+        lists = rows["arrivals"].combine_chunks()
+        each = rows.select(keys).take(pc.list_parent_indices(lists)).append_column("arrivals", lists.flatten())
+        return each.group_by(keys).aggregate([("arrivals", "distinct")]).rename_columns([*keys, "arrivals"])
+
+    batches = _reduced_by(times, keys, gathered).withColumn("seen", F.current_timestamp())  # one moment for each micro-batch
+    known = batches.groupBy(*keys).agg(
+        F.min(F.array_min("arrivals")).alias("first"), F.max_by("arrivals", F.struct(F.array_max("arrivals"), "seen")).alias("arrivals")
+    )
+
+    first_col = f"first_{arrival_col}"
+    arrival, same = F.col(arrival_col), [*keys, arrival_col]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        later = batch.select(*keys, F.explode("arrivals").alias(arrival_col), F.col("first").alias(first_col)).where(arrival > F.col(first_col)).persist()
+        try:
+            # Only what arrived at the very moment that ended an earlier batch may have been written before.
+            written = batch.sparkSession.read.parquet(out).where((F.col("batch_id") < batch_id) & (arrival >= F.lit(later.agg(F.min(arrival)).first()[0])))
+            again = later.alias("l").join(written.alias("w"), reduce(and_, [F.col(f"l.{c}").eqNullSafe(F.col(f"w.{c}")) for c in same]), "left_anti")
+            again.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        finally:
+            later.unpersist()
+
+    types = [*(stream.schema[k] for k in keys), StructField(arrival_col, stream.schema[arrival_col].dataType), StructField(first_col, stream.schema[arrival_col].dataType)]
+    spark.createDataFrame([], StructType(types)).write.mode("overwrite").parquet(f"{out}/batch_id=-1")
+    with state_on_disk(spark):
+        return _started(known.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, available_now)
+
+
+def read_redeliveries(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every redelivery so far."""
+    return spark.read.parquet(output_dir).drop("batch_id")

@@ -55,6 +55,9 @@ CASES = [
     (corpus.speaker_speech_stats, corpus_sql.SPEAKER_SPEECH_STATS),
     (feed.trending_words_hourly, feed_sql.TRENDING_WORDS_HOURLY),
     (feed_stream.stream_unknown_words, feed_sql.STREAM_UNKNOWN_WORDS),
+    (feed_stream.stream_redelivery_delay, feed_sql.STREAM_REDELIVERY_DELAY),
+    (feed_stream.subscription_silences, feed_sql.SUBSCRIPTION_SILENCES),
+    (feed_stream.message_bursts, feed_sql.MESSAGE_BURSTS),
 ]
 
 
