@@ -73,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--arrival-time", default="ingest_ts")
     stream.add_argument("--delay", type=float, default=0.0, help="watermark delay in seconds")
     stream.add_argument("--window", type=int, default=10, help="window length in seconds")
-    stream.add_argument("--once", action="store_true", help="process what is available, then stop")
+    stream.add_argument("--once", action="store_true", help="process what is available as whole arrivals, then stop; later input must have arrived later")
     stream.add_argument("--debug", action="store_true", help="log every closed (window, word, n)")
 
     args = parser.parse_args(argv)
@@ -111,6 +111,7 @@ def main(argv: list[str] | None = None) -> int:
         query = start_arrival_word_count(
             messages, args.output, args.state, args.checkpoint, args.window, args.delay,
             arrival_col=args.arrival_time, available_now=args.once, debug=args.debug,
+            whole_arrivals=args.once,
         )
         query.awaitTermination()
         print(f"late rows dropped: {late_rows(spark, args.state)}")

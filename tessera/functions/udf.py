@@ -7,6 +7,7 @@
   (and any language with a Spark session) can call it: ``LATERAL name(line)``.
 * ``register_jvm_tokenizer`` compiles (once) and registers a Java ``UDF1<String, String[]>``;
   the function runs inside the executor JVM with no Python worker at all.
+* ``register_jvm_aggregate`` publishes a Java ``Aggregator`` over lines of text under a name.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from tessera.session import local_path, scratch_path
 
 JVM_SOURCE_DIR = os.path.join(os.path.dirname(os.path.dirname(__file__)), "jvm")
 LETTER_RUNS_CLASS = "tessera.jvm.LetterRuns"
+LONGEST_WORDS_CLASS = "tessera.jvm.LongestWords"
 
 
 def python_tokenizer(
@@ -74,6 +76,35 @@ def _compile_jar(spark: SparkSession) -> str:
     return jar
 
 
+def _add_jar(spark: SparkSession, jar: str | None) -> None:
+    """Ship ``jar`` to the executors, or one of the bundled sources, which is built once per session."""
+    conf_key = "tessera.jvm.jar"
+    if jar is None:
+        jar = spark.conf.get(conf_key, None) or _compile_jar(spark)
+        spark.conf.set(conf_key, jar)
+    spark.sql(f"ADD JAR '{jar}'")
+
+
+def register_jvm_aggregate(
+    spark: SparkSession, name: str, class_name: str, *arguments: int | str, jar: str | None = None
+) -> Callable[[Column], Column]:
+    """Register a Java ``Aggregator`` of strings as the aggregate function ``name``, for SQL and Python.
+
+    ``arguments`` go to the class's constructor. Returns a ``Column -> Column`` for ``agg``. ``jar``
+    is as in ``register_jvm_tokenizer``.
+    """
+    _add_jar(spark, jar)
+    jvm = spark.sparkContext._jvm
+    values = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, len(arguments))
+    for i, value in enumerate(arguments):
+        values[i] = value
+    loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+    aggregator = loader.loadClass(class_name).getConstructors()[0].newInstance(values)
+    function = jvm.org.apache.spark.sql.functions.udaf(aggregator, jvm.org.apache.spark.sql.Encoders.STRING())
+    spark._jsparkSession.udf().register(name, function)
+    return call(name)
+
+
 def register_jvm_tokenizer(
     spark: SparkSession, name: str = "letter_runs", class_name: str = LETTER_RUNS_CLASS, jar: str | None = None
 ) -> Tokenizer:
@@ -82,11 +113,7 @@ def register_jvm_tokenizer(
     ``jar`` names a built jar holding the class (shipped to executors by ``ADD JAR``). Without it
     the bundled sources are compiled once per session.
     """
-    conf_key = f"tessera.jvm.jar.{class_name}"
-    if jar is None:
-        jar = spark.conf.get(conf_key, None) or _compile_jar(spark)
-    spark.sql(f"ADD JAR '{jar}'")
-    spark.conf.set(conf_key, jar)
+    _add_jar(spark, jar)
     spark.udf.registerJavaFunction(name, class_name, ArrayType(StringType()))
     return Tokenizer(f"jvm:{name}", lambda line: F.call_function(name, line))
 

@@ -14,11 +14,12 @@ from tessera.functions import text_format as tf
 from tessera.functions.records import strip_one_cr
 from tessera.functions.tokenize import BUILTIN_NAMES, is_blank, resolve_tokenizer, tokens
 from tessera.functions import unicode as uni
-from tessera.operators import sketches
+from tessera.operators import sketches, summaries
 from tessera.operators.aggregate import count_globally, top_k, top_k_per_group, words_by_count
 from tessera.operators.debug import debug_tap as tap
 from tessera.operators.tokens import TokenizerSpec, explode_tokens, token_counts
 from tessera.plans.tables import read_spread, read_table
+from tessera.session import scratch_path
 
 TABLE = "corpus_lines"
 
@@ -327,7 +328,6 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_text_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every line (one trailing CR removed) to a new text folder and read the folder back."""
-    from tessera.session import scratch_path
     from tessera.sources.text import read_lines_back
     from tessera.sources.text import write_text_lines as write_lines
 
@@ -342,3 +342,19 @@ def debug_tap(spark: SparkSession, tables_dir: str, enabled: bool = False) -> Da
     rows = read_table(spark, tables_dir, TABLE, ["line_id", "path", "line_no", "line"])
     return tap(rows, enabled=enabled, label="corpus_lines")
 
+
+
+def distinct_words_by_file_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(folder, files, distinct_words): exact vocabulary of all files in every folder, at any depth.
+
+    Each file is summarised once, in a table; every folder is answered from there.
+    """
+    folder = scratch_path(spark, "file-words")
+    lines = corpus(spark, tables_dir, ["path", "line"])
+    words = explode_tokens(lines, "letters", keep=["path"], token_col="word").union(lines.select("path", F.lit(None)))
+    summaries.add_files(spark, words, folder, part=0)
+    paths = spark.read.parquet(f"{folder}/files").select("path").distinct()
+    parts = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.concat(F.array_join(F.slice(parts, 1, n), "/"), F.lit("/")))
+    sets = paths.where(F.contains("path", F.lit("/"))).select(F.explode(above).alias("set"), "path")
+    return summaries.vocabulary_of_sets(spark, sets, folder).withColumnRenamed("set", "folder")

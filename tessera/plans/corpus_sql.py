@@ -144,3 +144,29 @@ WITH l AS (SELECT path, line_no, arg_min(line, line_id) AS line FROM corpus_line
 SELECT path, speaker, CAST(count(*) AS BIGINT) AS speeches, CAST(sum(words) AS BIGINT) AS words, CAST(max(words) AS BIGINT) AS longest_speech
 FROM t GROUP BY ALL
 """
+
+DISTINCT_WORDS_BY_FILE_SET = r"""
+WITH paths AS (SELECT DISTINCT path, string_split(path, '/') AS parts FROM corpus_lines),
+folders AS (
+  SELECT path, array_to_string(parts[1:n], '/') || '/' AS folder
+  FROM (SELECT path, parts, unnest(generate_series(1, len(parts) - 1)) AS n FROM paths)
+),
+words AS (SELECT DISTINCT path, unnest(regexp_extract_all(line, '\p{L}+')) AS word FROM corpus_lines)
+SELECT folder, count(DISTINCT path) AS files, count(DISTINCT word) AS distinct_words FROM folders LEFT JOIN words USING (path) GROUP BY folder
+"""
+
+STANZAS = f"""
+WITH once AS (SELECT path, line_no, arg_min(line, line_id) AS line FROM corpus_lines GROUP BY path, line_no),
+marked AS (
+  SELECT *, trim(line, '{_WS}') = '' AS blank, row_number() OVER (PARTITION BY path ORDER BY line_no) AS place FROM once
+),
+runs AS (SELECT *, place - row_number() OVER (PARTITION BY path ORDER BY line_no) AS run FROM marked WHERE NOT blank)
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY min(line_no)) AS stanza, min(line_no) AS first_line_no,
+       max(line_no) AS last_line_no, count(*) AS lines, sum(len(regexp_extract_all(line, '\\p{{L}}+')))::bigint AS words
+FROM runs GROUP BY path, run
+"""
+
+LONGEST_WORDS = r"""
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY length(word) DESC, word)::int AS rank, word, length(word)::int AS chars
+FROM (SELECT DISTINCT path, unnest(regexp_extract_all(line, '\p{L}+')) AS word FROM corpus_lines) QUALIFY rank <= 5
+"""

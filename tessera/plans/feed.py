@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import text_format as tf
-from tessera.operators import sketches
+from tessera.operators import sketches, summaries
 from tessera.operators.aggregate import top_k, top_k_per_group, words_by_count
 from tessera.operators.lateness import mark_late
 from tessera.operators.tokens import TokenizerSpec, explode_tokens, token_counts
 from tessera.operators.windows import sliding, tumbling
 from tessera.plans.tables import read_spread
+from tessera.session import scratch_path
 
 TABLE = "feed_messages"
 WINDOW = "10 seconds"
@@ -221,3 +222,15 @@ def trending_words_hourly(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     ranked = top_k_per_group(words.withColumn("gain", gain).where("gain > 0"), ["hour_start"], k, words_by_count(n="gain"))
     rise = F.col("n") / F.col("total") - F.col("previous_n") / F.col("previous_total")
     return ranked.select("hour_start", "rank", "word", "n", "previous_n", rise.alias("rise"))
+
+
+def word_sketches_by_hour(spark: SparkSession, tables_dir: str, hours: int = 24, k: int = 5) -> DataFrame:
+    """(range_start, range_end, rank, word, n_est, tokens, distinct_words) of the ``hours`` up to each hour that has a word.
+
+    Each hour is summarised once, in a table; every range is answered from there.
+    """
+    table = scratch_path(spark, "hourly-words")
+    summaries.add_hours(explode_tokens(messages(spark, tables_dir), "letters", "data", keep=["publish_ts"], token_col="word"), table, "publish_ts")
+    end = (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("range_end")
+    ranges = spark.read.parquet(table).select((F.col("hour") - F.make_dt_interval(hours=F.lit(hours - 1))).alias("range_start"), end)
+    return summaries.words_of_ranges(ranges, table, k)

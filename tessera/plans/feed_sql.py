@@ -168,3 +168,23 @@ SELECT subscription, min(publish_ts) AS burst_start, max(publish_ts) AS burst_en
   count(DISTINCT msg_id) AS messages, sum(len(string_split(coalesce(data, ''), ' ')))::bigint AS tokens
 FROM numbered GROUP BY subscription, burst
 """
+
+STREAM_IN_ARRIVAL_ORDER = """
+WITH placed AS (
+  SELECT *, row_number() OVER (ORDER BY ingest_ts, subscription, msg_id) - 1 AS position, count(*) OVER () AS deliveries FROM feed_messages
+)
+SELECT position, (position // ((deliveries + 7) // 8))::bigint AS batch, subscription, msg_id, ingest_ts, publish_ts, data FROM placed
+"""
+
+WORD_SKETCHES_BY_HOUR = r"""
+WITH words AS (SELECT date_trunc('hour', publish_ts) AS hour, unnest(regexp_extract_all(data, '\p{L}+')) AS word FROM feed_messages),
+counts AS (
+  SELECT ends.hour - INTERVAL 23 HOUR AS range_start, ends.hour + INTERVAL 1 HOUR AS range_end, word, count(*) AS n
+  FROM (SELECT DISTINCT hour FROM words) ends
+  JOIN words ON words.hour BETWEEN ends.hour - INTERVAL 23 HOUR AND ends.hour
+  GROUP BY ALL
+)
+SELECT range_start, range_end, row_number() OVER (PARTITION BY range_end ORDER BY n DESC, word)::int AS rank, word, n AS n_est,
+  (sum(n) OVER (PARTITION BY range_end))::bigint AS tokens, count(*) OVER (PARTITION BY range_end) AS distinct_words
+FROM counts QUALIFY rank <= 5
+"""

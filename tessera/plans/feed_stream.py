@@ -15,9 +15,10 @@ from tessera.operators.aggregate import top_k_per_group, words_by_count
 from tessera.operators.tokens import explode_tokens
 from tessera.plans.tables import read_table
 from tessera.session import scratch_path
+from tessera.sources import replay
 from tessera.sources.messages import table_stream
 from tessera.streaming import arrival, bursts, dedup, live, ranking, silences, upsert
-from tessera.streaming.runner import end_marker, run_available, run_replay
+from tessera.streaming.runner import end_marker, run_available, run_replay, run_until_idle
 from tessera.streaming.windowed import start_parquet
 
 TABLE = "feed_messages"
@@ -123,6 +124,21 @@ def message_bursts(spark: SparkSession, tables_dir: str, gap_seconds: int = 30)
     return bursts.read_bursts(spark, table, gap_seconds).withColumnRenamed("key", "subscription")
 
 
+def stream_in_arrival_order(spark: SparkSession, tables_dir: str, batches: int = 8) -> DataFrame:
+    """(position, batch, subscription, msg_id, ingest_ts, publish_ts, data): the deliveries as they arrived, in equal micro-batches."""
+    columns = ["subscription", "msg_id", "ingest_ts", "publish_ts", "data"]
+    log, out, ckpt = (scratch_path(spark, f"replay-{part}") for part in ("log", "out", "ckpt"))
+    deliveries = replay.write_replay_log(read_table(spark, tables_dir, TABLE, columns), ["ingest_ts", "subscription", "msg_id"], log)
+    stream = replay.read_replay(spark, log, max(1, -(-deliveries // batches)))
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{out}/id={batch_id}")
+
+    keep(spark.createDataFrame([], stream.schema), -1)
+    run_until_idle(stream.writeStream.foreachBatch(keep).option("checkpointLocation", ckpt).start())
+    return spark.read.parquet(out).select("position", "batch", *columns)
+
+
 def stream_word_count_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 10-second window word counts counting every message once, however often delivered."""
     first = dedup.read_first_deliveries(spark, _first_deliveries(spark, tables_dir))

@@ -15,6 +15,7 @@ from tessera.functions import unicode as uni
 from tessera.functions.records import person_columns, strip_one_cr
 from tessera.functions.tokenize import strip_whitespace
 from tessera.operators.aggregate import count_distinct_keys
+from tessera.operators.similar import likely_names
 from tessera.plans.tables import read_spread
 
 TABLE = "people_lines"
@@ -194,3 +195,11 @@ def group_by_field_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     rec = records(spark, tables_dir).select("cidade", F.struct("line_id", "nome", "idade").alias("r"))
     grouped = rec.groupBy("cidade").agg(F.sort_array(F.collect_list("r")).alias("records"))
     return grouped.select("cidade", "records", F.size("records").cast("bigint").alias("n_records"))
+
+
+def misspelt_city_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(city_key, lines, likely_key, likely_lines, distance): cities that a more frequent one resembles up to two characters."""
+    spellings = records(spark, tables_dir).groupBy("cidade").agg(F.count("*").alias("n"))
+    keyed = spellings.select(uni.lower_nfc(uni.nfc(strip_whitespace(F.col("cidade")))).alias("name"), "n")
+    keys = keyed.where("name != ''").groupBy("name").agg(F.sum("n").alias("n"))
+    return likely_names(keys).toDF("city_key", "lines", "likely_key", "likely_lines", "distance")

@@ -9,12 +9,14 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult, OrderingColumn, PartitioningColumn
 
 from tessera.functions import udf
 from tessera.functions.tokenize import Tokenizer, resolve_tokenizer
-from tessera.operators.tokens import explode_tokens
+from tessera.operators.tokens import explode_tokens, token_total
 from tessera.plans.corpus import corpus, top_words
 
 APOSTROPHE_TOKENS_FUNCTION = "apostrophe_tokens"
@@ -44,6 +46,53 @@ def sql_tokenizer_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+class Stanzas:
+    """A table function that finds the stanzas of a file, whose lines it gets one by one in order.
+
+    A stanza is a longest series of lines that aren't blank. The function holds the current
+    stanza's numbers only, so files may have any length.
+    """
+
+    @staticmethod
+    def analyze(lines: AnalyzeArgument) -> AnalyzeResult:
+        numbers = ("stanza", "first_line_no", "last_line_no", "lines", "words")
+        schema = StructType([StructField("path", StringType()), *[StructField(name, LongType()) for name in numbers]])
+        return AnalyzeResult(schema, partitionBy=[PartitioningColumn("path")], orderBy=[OrderingColumn("line_no")])
+
+    def __init__(self):
+        self.number, self.first, self.last, self.lines, self.words, self.path = 0, 0, 0, 0, 0, None
+
+    def eval(self, row: Row):
+        self.path = row["path"]
+        if not row["line"].strip():
+            yield from self.terminate()
+            return
+        if not self.lines:
+            self.number, self.first = self.number + 1, row["line_no"]
+        self.last, self.lines, self.words = row["line_no"], self.lines + 1, self.words + row["words"]
+
+    def terminate(self):
+        if self.lines:
+            yield self.path, self.number, self.first, self.last, self.lines, self.words
+        self.lines = self.words = 0
+
+
+def user_table_function(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(path, stanza, first_line_no, last_line_no, lines, words): SQL calls a Python function on each file as a whole."""
+    spark.udtf.register("stanzas", F.udtf(Stanzas))
+    lines = corpus(spark, tables_dir, ["path", "line_no", "line_id", "line"])
+    once = lines.groupBy("path", "line_no").agg(F.min_by("line", "line_id").alias("line"))
+    return spark.sql("SELECT * FROM stanzas(TABLE({lines}))", lines=once.withColumn("words", token_total("line", "letters")))
+
+
+def jvm_aggregate_function(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """(path, rank, word, chars): the k longest distinct words of every file, by an aggregate written in Java."""
+    udf.register_jvm_aggregate(spark, "longest_words", udf.LONGEST_WORDS_CLASS, k)
+    found = spark.sql("SELECT path, longest_words(line) AS words FROM {lines} GROUP BY path", lines=corpus(spark, tables_dir, ["path", "line"]))
+    words = found.where("words != ''").select("path", F.posexplode(F.split("words", " ")).alias("place", "word"))
+    return words.select("path", (F.col("place") + 1).alias("rank"), "word", F.length("word").alias("chars"))
+
+
 def jvm_tokenizer_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(line_id, pos, token) from the JVM letter-run function, registered by class name."""
     tok = udf.register_jvm_tokenizer(spark, LETTER_RUNS_FUNCTION)

@@ -19,8 +19,10 @@ Each micro-batch (a static DataFrame in ``foreachBatch``):
    ``<state>/closed``.
 
 Every write of batch n is keyed by n or by the windows it closes and overwrites, so a batch
-replayed after a failure produces the same files again. An end-of-stream marker (far-future
-event and arrival time, no text) closes the remaining windows of a finite replay.
+replayed after a failure produces the same files again. In a finite replay, an end-of-stream marker
+(far-future event and arrival time, no text) closes the remaining windows: one with
+``whole_arrivals``; otherwise two with different arrival times, as more rows of the last arrival
+might follow.
 """
 
 from __future__ import annotations

@@ -55,6 +55,15 @@ def run_available(query: StreamingQuery, timeout_seconds: float | None = None) -
     return query
 
 
+def run_until_idle(query: StreamingQuery) -> StreamingQuery:
+    """Let a stream with a processing-time trigger process all its input, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
 def dropped_by_watermark(query: StreamingQuery) -> int:
     """Rows dropped as late by the stateful operators, summed over the recent progress reports."""
     total = 0

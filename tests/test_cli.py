@@ -1,6 +1,9 @@
 """The command line runs the jobs end to end."""
 
 import datetime
+import re
+import subprocess
+import sys
 
 from tessera.__main__ import main
 
@@ -31,3 +34,12 @@ def test_stream_word_count_command(spark, tmp_path):
     assert sorted((r.window_start, r.value) for r in lines) == sorted(
         [(int(t0.timestamp()), "x,1"), (int(t0.timestamp()), "y,1"), (int(t0.timestamp()) + 10, "x,1")]
     )
+
+
+def test_debug_logs_every_row_once(tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "t.txt").write_text("a b a\n\nç b\n", encoding="utf-8")
+    command = [sys.executable, "-m", "tessera", "word-count", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out"), "--debug"]
+    log = subprocess.run(command, capture_output=True, text=True, check=True, timeout=300).stderr
+    assert sorted(re.findall(r"row type=(\w+) value=(.+)", log)) == sorted(
+        ("tuple", row) for row in ("('a', 2)", "('b', 2)", "('ç', 1)", "('', 1)"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import corpus, corpus_sql, feed, feed_sql, feed_stream, people, people_sql, registry, registry_sql
+from tessera.plans import corpus, corpus_sql, feed, feed_sql, feed_stream, people, people_sql, registry, registry_sql, user_functions
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -58,6 +58,11 @@ CASES = [
     (feed_stream.stream_redelivery_delay, feed_sql.STREAM_REDELIVERY_DELAY),
     (feed_stream.subscription_silences, feed_sql.SUBSCRIPTION_SILENCES),
     (feed_stream.message_bursts, feed_sql.MESSAGE_BURSTS),
+    (feed_stream.stream_in_arrival_order, feed_sql.STREAM_IN_ARRIVAL_ORDER),
+    (feed.word_sketches_by_hour, feed_sql.WORD_SKETCHES_BY_HOUR),
+    (corpus.distinct_words_by_file_set, corpus_sql.DISTINCT_WORDS_BY_FILE_SET),
+    (user_functions.user_table_function, corpus_sql.STANZAS),
+    (user_functions.jvm_aggregate_function, corpus_sql.LONGEST_WORDS),
 ]
 
 
