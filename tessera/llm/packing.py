@@ -8,14 +8,17 @@ first sequence with room. A tournament tree over the room left finds that sequen
 from __future__ import annotations
 
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.batches import gather, map_texts, white_space_words
+from tessera.llm.token_count import byte_characters
 from tessera.session import checkpoint_root
 
 #: Pieces that one task packs together, on average.
@@ -23,10 +26,44 @@ GROUP_PIECES = 20_000
 
 #: Stands between words that are encoded in one call. Words that hold it are encoded alone.
 _BETWEEN = "\x01"
+#: A word of plain letters with marks around it. The tokenizer cuts such a word into these three
+#: parts, unless it starts with an apostrophe, which may belong to a short form such as 's.
+_MARKED_WORD = r"^(?P<before>[!-&(-/:-@\[-`{-~][!-/:-@\[-`{-~]*|)(?P<letters>[a-zß-öø-ÿ]+)(?P<after>[!-/:-@\[-`{-~]*)$"
 
 
-def word_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of words without white space, in one array, and the offsets of each word in it."""
+def word_ids(tokenizer: Tokenizer, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of words without white space, in one array, and the offsets of each word in it.
+
+    Words that differ only in capitals and in the marks around them share their letters' ids.
+    """
+    parts = pc.extract_regex(pc.utf8_lower(words), pattern=_MARKED_WORD)
+    # What looks like a special string stays whole, and so do capitals beyond those of the pattern.
+    plain = pc.and_(parts.is_valid(), pc.invert(pc.match_substring(words, "<|")))
+    plain = pc.and_(plain, pc.match_substring_regex(words, "^[!-~À-ÖØ-öø-ÿß]+$"))
+    before, letters, after = (pc.if_else(plain, part, "") for part in parts.flatten())
+    n = len(words)
+    other = pa.concat_arrays([before, pc.if_else(plain, "", words), after]).dictionary_encode()
+    ids, starts = _encoded(tokenizer, other.dictionary.to_pylist())
+    letters = letters.dictionary_encode()
+    more, more_starts = _letter_ids(tokenizer, letters.dictionary.to_pylist())
+    ids, starts = np.concatenate([ids, more]), np.concatenate([starts, starts[-1] + more_starts[1:]])
+    first, whole, last = other.indices.to_numpy().reshape(3, n)
+    codes = np.stack([first, whole, letters.indices.to_numpy() + len(other.dictionary), last], axis=1)
+    lengths = np.diff(starts)[codes].sum(axis=1)
+    return gather(ids, starts, codes.ravel()), np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths)])
+
+
+def _letter_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of words of small letters, which need no preparation, and the offsets of each."""
+    shown = {byte: char for byte, char in byte_characters().items() if byte > 127}
+    tokenize = tokenizer.model.tokenize
+    found = [[token.id for token in tokenize(word)] for word in "\n".join(words).encode().decode("latin-1").translate(shown).split("\n")]
+    lengths = np.fromiter(map(len, found), np.int64, len(found))[: len(words)]
+    return np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum()), np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths)])
+
+
+def _encoded(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of different strings without white space, and the offsets of each."""
     between = tokenizer.encode(_BETWEEN, add_special_tokens=False).ids[0]
     encode = lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
     ids, lengths = [], []
@@ -59,7 +96,7 @@ def token_pieces(df: DataFrame, tokenizer_path: str, length: int, end_id: int, i
         if not loaded:
             loaded.append(Tokenizer.from_file(tokenizer_path))
         offsets, codes, words = white_space_words(texts)
-        ids, starts = word_ids(loaded[0], words.to_pylist())
+        ids, starts = word_ids(loaded[0], words)
         # One more word, the end id, closes every document.
         ids, starts = np.append(ids, np.uint32(end_id)), np.append(starts, starts[-1] + 1)
         codes = np.insert(codes.astype(np.int64), offsets[1:], len(words))

@@ -7,7 +7,6 @@ found word by word with a heap of adjacent pairs over a linked list of symbols.
 from __future__ import annotations
 
 import json
-import unicodedata
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -15,10 +14,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from tessera.llm.batches import map_identified, sums, white_space_words
 
 
+def byte_characters() -> dict[int, str]:
+    """How tokenizer files write each byte: printable ones as themselves, the others from U+0100 on."""
+    shown = {b: chr(b) for b in [*range(33, 127), *range(161, 173), *range(174, 256)]}
+    return shown | {b: chr(256 + i) for i, b in enumerate(x for x in range(256) if x not in shown)}
+
+
 class WordMerges:
     """Merge rules and text rules of a ``tokenizers`` JSON file whose words end in a suffix.
 
@@ -36,13 +43,14 @@ class WordMerges:
         for rank, pair in enumerate(model["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
             self.merges[ids[left] * self.width + ids[right]] = (rank, ids[left + right])
-        # Bytes are written as printable characters: those that print as themselves, then U+0100 on.
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        shown = {b: chr(b) for b in printable}
-        shown |= {b: chr(256 + i) for i, b in enumerate(x for x in range(256) if x not in shown)}
+        shown = byte_characters()
         self.first = [ids[shown[b]] for b in range(256)]
         self.last = [ids[shown[b] + model["end_of_word_suffix"]] for b in range(256)]
-        self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.pieces = regex.compile(pattern).findall
+        # Unicode rules change with every version, so other words than ASCII follow the library's.
+        self.normalize = Tokenizer.from_file(path).normalizer.normalize_str
+        self.cut = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
         specials = [t["content"] for t in spec["added_tokens"]]
         self.special = regex.compile("|".join(map(regex.escape, sorted(specials, key=len, reverse=True)))) if specials else None
         self.known: dict[str, int] = {}
@@ -52,10 +60,8 @@ class WordMerges:
         parts = self.special.split(word) if self.special and "<" in word else [word]
         total = len(parts) - 1
         for part in parts:
-            if not part.isascii():
-                # Each capital is lowered on its own, so a final sigma stays a plain one.
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            for piece in self.pieces(part.lower()):
+            pieces = self.pieces(part.lower()) if part.isascii() else [piece for piece, _ in self.cut(self.normalize(part))]
+            for piece in pieces:
                 n = self.known.get(piece)
                 if n is None:
                     n = self.known[piece] = self.merged_length(piece.encode())
