@@ -13,11 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tessera.llm.batches import map_texts, white_space_words
+from tessera.llm.lexical_rank import best_rows
 from tessera.session import scratch_path
 
 #: Saturation of repeated terms and weight of a document's length in BM25.
@@ -26,6 +27,8 @@ K1, B = 1.2, 0.75
 BLOCK = 64
 #: Characters of query text that are searched for in one pass over the index.
 QUERY_CHARS = 32 << 20
+#: Shards of one file of the index: a writer holds a file's rows in memory.
+FILE_SHARDS = 2
 _MARKS = ".,;:!?\"'()[]{}<>|*#$%&/\\-_=+~`"
 
 
@@ -94,13 +97,13 @@ class Shard:
         entries = np.searchsorted(term[first], np.arange(len(found) + 1))
         return cls(pa.array(terms.decode().split("\n")), docs, impacts, np.append(first, len(docs)), entries, docs[first] // BLOCK, maxima, size)
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The documents of the k best scores (more where the last ones tie) and their scores."""
+    def best(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """The documents of the k best scores from ``least`` on (more where the last ones tie) and their scores."""
         entry, which = runs(self.entries, terms)
         block, weight = self.blocks[entry], weights[which]
         bounds = np.bincount(block, weight * self.maxima[entry], -(-self.size // BLOCK)) * (1 + 1e-9)
         order = np.argsort(-bounds)
-        found, scores, least, at, step = np.zeros(0, np.int64), np.zeros(0), 0.0, 0, 4
+        found, scores, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
         while at < len(order) and bounds[order[at]] > 0 and bounds[order[at]] >= least:
             chosen = np.zeros(len(order), bool)
             chosen[order[at : at + step]] = True
@@ -108,7 +111,7 @@ class Shard:
             read = np.flatnonzero(chosen[block])
             posting, of = runs(self.first, entry[read])
             score = np.bincount(self.docs[posting], weight[read][of] * self.impacts[posting], self.size)
-            hit = np.flatnonzero(score)
+            hit = np.flatnonzero((score > 0) & (score >= least))
             found, scores = np.append(found, hit), np.append(scores, score[hit])
             if len(scores) >= k:
                 least = max(least, np.partition(scores, -k)[-k])
@@ -130,8 +133,8 @@ def search(df: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id
     spark, folder = df.sparkSession, scratch_path(df.sparkSession, "search")
     words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     count, total = df.agg(F.count("*"), F.sum(words)).first()
-    build_index(df, max(1.0, (total or 0) / max(1, count)), id_col, text_col).write.parquet(f"{folder}/index")
-    index = spark.read.parquet(f"{folder}/index")
+    build_index(df, max(1.0, (total or 0) / max(1, count)), id_col, text_col).write.option("maxRecordsPerFile", FILE_SHARDS).parquet(f"{folder}/index")
+    index = _one_by_one(spark).read.parquet(f"{folder}/index")
 
     asked = queries.select(F.col(id_col).alias("query_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     blocks = 1 + (asked.agg(F.sum(F.length("text"))).first()[0] or 0) // QUERY_CHARS
@@ -145,6 +148,14 @@ def search(df: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", id_col, "score")
 
 
+def _one_by_one(spark: SparkSession) -> SparkSession:
+    """A session of the same cluster that reads large rows one after the other, not thousands at once."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", 1)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    return session
+
+
 def _search_block(index: DataFrame, queries: pa.Table, count: int, k: int, schema: StructType) -> DataFrame:
     """The best documents of every shard for one block of queries."""
     ids = queries["query_id"].combine_chunks()
@@ -168,7 +179,9 @@ def _search_block(index: DataFrame, queries: pa.Table, count: int, k: int, schem
     shared = context.broadcast((ids, np.searchsorted(text, np.arange(len(ids) + 1)), term, np.log1p((count - holding + 0.5) / (holding + 0.5))))
 
     def search_shards(batches):
+        """What earlier shards of the task found bounds the search in later ones."""
         ids, starts, term, weights = shared.value
+        best, least = None, np.zeros(len(ids))
         for batch in batches:
             for row in range(batch.num_rows):
                 own = batch.column(0)[row].values
@@ -178,12 +191,17 @@ def _search_block(index: DataFrame, queries: pa.Table, count: int, k: int, schem
                 for query in range(len(ids)):
                     chosen = term[starts[query] : starts[query + 1]]
                     chosen = chosen[place[chosen] >= 0]
-                    found, score = shard.best(place[chosen], weights[chosen], k)
+                    found, score = shard.best(place[chosen], weights[chosen], k, least[query])
                     queries.append(np.full(len(found), query))
                     docs.append(found)
                     scores.append(score)
-                if queries:
-                    columns = [ids.take(pa.array(np.concatenate(queries))), own.take(pa.array(np.concatenate(docs))), pa.array(np.concatenate(scores))]
-                    yield pa.RecordBatch.from_arrays(columns, schema.names)
+                if not sum(map(len, docs)):
+                    continue
+                found = pa.table({"item": np.concatenate(queries), "id": own.take(pa.array(np.concatenate(docs))), "score": np.concatenate(scores)})
+                best, rank = best_rows(found if best is None else pa.concat_tables([best, found]), k)
+                last = rank == k - 1
+                least[best["item"].to_numpy()[last]] = best["score"].to_numpy()[last]
+        if best is not None:
+            yield from best.set_column(0, "query_id", ids.take(best["item"].combine_chunks())).rename_columns(schema.names).to_batches()
 
     return index.mapInArrow(search_shards, schema)
