@@ -21,7 +21,10 @@ from tessera.llm.batches import map_identified, white_space_words
 UNDETERMINED = "und"
 #: Rows of the weight table that n-grams are hashed into.
 _ROWS = 1 << 16
-_PASSAGE_CHARS = 400
+#: Words of one passage of a training text.
+_PASSAGE = 64
+#: Parts in which each language's texts are ranked before its first ones are known.
+_PARTS = 64
 _STEPS = 40
 
 
@@ -111,33 +114,43 @@ def factors(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores - scores.max(axis=1, keepdims=True)).clip(1e-6)
 
 
-def fit_language_model(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", order: Column | None = None, passages: int = 500) -> LanguageModel:
-    """Learn from up to ``passages`` passages of each language, each from a random place of another text.
+def fit_language_model(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", order: Column | None = None, texts: int = 100) -> LanguageModel:
+    """Learn from the whole text of up to ``texts`` rows of each language.
 
-    Texts are chosen by the smallest ``order`` (default: a hash of the text). Passages of different
-    languages are joined into longer sequences, so that switches occur and transitions can be
-    learned. Rows without a language or text are left out.
+    Rows are chosen by the smallest ``order`` (default: a hash of the text), of which equal values
+    count as one text. The texts are learned from passage by passage, with passages of different
+    languages in one sequence, so that switches occur and transitions can be learned. Rows without a
+    language or text are left out.
     """
-    text, length = F.col(text_col), F.length(text_col)
     rank = F.xxhash64(text_col) if order is None else order
-    rows = labelled.where(F.col(lang_col).isNotNull() & text.isNotNull()).select(F.col(lang_col).alias("lang"), rank.alias("rank"), text.alias("text"))
-    start = F.pmod(F.xxhash64("rank"), F.greatest(F.lit(1), F.length("text") - _PASSAGE_CHARS)) + 1
-    cut = rows.select("lang", "rank", F.substring("text", start, F.lit(_PASSAGE_CHARS)).alias("passage"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("rank", "passage"))
-    found = cut.withColumn("place", place).where(F.col("place") <= passages).select("lang", "passage").toPandas()
-    return _fit(found["lang"].to_numpy(), found["passage"].to_list())
-
-
-def _fit(langs: np.ndarray, passages: list[str]) -> LanguageModel:
-    rng = np.random.default_rng(0)
-    order = rng.permutation(len(langs))
-    texts = pa.array([passages[i] for i in order], pa.string())
+    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    rows = rows.select(F.col(lang_col).alias("lang"), rank.alias("rank"), F.col(text_col).alias("text"))
+    first = rows.select("lang", "rank", F.pmod("rank", F.lit(_PARTS)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        first = first.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("rank"))).where(F.col("place") <= texts)
+    # At most ``texts`` rows of each language: as few as the model learns from.
+    chosen = F.broadcast(first.select("lang", "rank").distinct())
+    found = rows.join(chosen, ["lang", "rank"]).groupBy("lang", "rank").agg(F.min("text").alias("text")).orderBy("lang", "rank").toPandas()
+    return _fit(found["lang"].to_numpy(), found["text"].to_list())
+
+
+def _passages(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, start, words) of the passages that cover all words of all texts."""
+    parts = -(-np.diff(offsets) // _PASSAGE)
+    text = np.repeat(np.arange(len(parts)), parts)
+    start = offsets[text] + (np.arange(len(text)) - (np.cumsum(parts) - parts)[text]) * _PASSAGE
+    return text, start, np.minimum(_PASSAGE, offsets[text + 1] - start)
+
+
+def _fit(langs: np.ndarray, texts: list[str]) -> LanguageModel:
     languages = sorted(set(langs))
     size = len(languages)
-    offsets, codes, words = white_space_words(texts)
-    label = np.searchsorted(languages, langs[order]) if size else np.zeros(0, int)
-    label = np.repeat(label, np.diff(offsets))
-    bounds = np.unique(np.append(offsets[::5], offsets[-1:])).astype(np.int64)  # five passages make a sequence
+    offsets, codes, words = white_space_words(pa.array(texts, pa.string()))
+    text, start, length = (x[np.random.default_rng(0).permutation(len(x))] for x in _passages(offsets))
+    ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(length)])
+    codes = codes[np.repeat(start - ends[:-1], length) + np.arange(ends[-1])]
+    label = np.repeat(np.searchsorted(languages, langs[text]) if size else text, length)
+    bounds = np.unique(np.append(ends[::5], ends[-1:]))  # five passages make a sequence
 
     lower = pc.utf8_lower(words)
     often = pc.value_counts(lower.take(pa.array(codes)))
