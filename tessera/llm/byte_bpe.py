@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tessera.llm.batches import encoded, gather, map_texts
 
@@ -47,7 +49,12 @@ class ByteVocabulary:
                     pairs[a * self.size + b] = rank
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in self.pairs.tolist()], np.int32)
-        self.pieces = regex.compile(SPLIT_PATTERN).findall
+        self.find = regex.compile(SPLIT_PATTERN).findall
+        self.cut = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+
+    def pieces(self, word: str) -> list[str]:
+        """What ``word`` is cut into. Beyond ASCII, what counts as a letter changes with every Unicode version."""
+        return self.find(word) if word.isascii() else [piece for piece, _ in self.cut(word)]
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair merges into, or ``_NO_RULE``."""
@@ -91,17 +98,15 @@ class ByteVocabulary:
                 at = np.array(late, np.int32) if at is None else np.concatenate([at, np.array(late, np.int32)])
             if at is None:
                 continue
-            at = at[rank[at] == r]
-            if len(at) > 1:
-                at.sort()
-                own = piece[at]
-                again = np.concatenate([[False], own[1:] == own[:-1]])
-                if again.any():  # later places in a piece wait: the first merge may change them
-                    index[r] = at[again]
-                    heappush(queue, r)
-                    at = at[~again]
+            at = np.unique(at[rank[at] == r])
             if not len(at):
                 continue
+            # Of places that overlap, as in a run of equal letters, every second one is merged. All
+            # others can be merged at once: as learned merges turn every token's own bytes into that
+            # token, no pair that comes about belongs before this one.
+            overlaps = np.concatenate([[False], after[at[:-1]] == at[1:]])
+            place = np.arange(len(at))
+            at = at[(place - np.maximum.accumulate(np.where(overlaps, 0, place))) % 2 == 0]
             gone = after[at]
             right = after[gone]
             symbols[at], after[at], before[right] = r, right, at
