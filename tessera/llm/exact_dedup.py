@@ -8,6 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.joins import join_groups
 from tessera.session import checkpoint_root
 
 #: Parts into which the copies of one text are dealt before they are merged.
@@ -44,6 +45,6 @@ def exact_duplicates(
     # texts are known for SHA-256, so this table is empty or tiny.
     clashes = F.broadcast(groups.where("content IS NOT NULL").select("digest").distinct().withColumn("clash", F.lit(True)))
     keyed = rows.join(clashes, "digest", "left").select("id", "digest", F.when(F.col("clash"), F.col("content")).alias("content"))
-    groups = groups.withColumnsRenamed({"digest": "group_digest", "content": "group_content"})
-    found = keyed.join(groups, (F.col("digest") == F.col("group_digest")) & F.col("content").eqNullSafe(F.col("group_content")))
+    groups = groups.select("digest", F.col("content").alias("group_content"), "keep_id", "group_size", F.col("group_size").alias("rows"))
+    found = join_groups(keyed, groups, "digest", "rows", F.xxhash64("id")).where(F.col("content").eqNullSafe(F.col("group_content")))
     return found.select(F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")

@@ -15,6 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.joins import join_groups
 from tessera.session import checkpoint_root
 
 #: Groups from the widest to the narrowest; every group lies in one group of the level before.
@@ -101,7 +102,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def reputations(pages: DataFrame, long_suffixes: Sequence[str] = ()) -> DataFrame:
-    """(host, outcomes, good_share, deviation) of every host of ``pages`` (columns ``host`` and ``good``).
+    """(host, pages, outcomes, good_share, deviation) of every host of ``pages`` (columns ``host`` and ``good``).
 
     ``good`` is 1, 0 or NULL where a page has no outcome; hosts without any take over what is known
     of their domain. ``good_share`` and ``deviation`` are the mean and standard deviation of the
@@ -116,25 +117,25 @@ def reputations(pages: DataFrame, long_suffixes: Sequence[str] = ()) -> DataFram
         long = F.regexp_extract(host, rf"\.({'|'.join(map(re.escape, long_suffixes))})$", 1)
         suffix = F.when(long != "", long).otherwise(suffix)
     labels = F.size(F.split(suffix, r"\.")) + 1
-    counted = pages.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("k"))
+    counted = pages.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("k"), F.count("*").alias("pages"))
     hosts = counted.select(
-        F.lit("").alias("all"), suffix.alias("suffix"), F.call_function("substring_index", host, F.lit("."), -labels).alias("domain"), "host", "n", "k"
+        F.lit("").alias("all"), suffix.alias("suffix"), F.call_function("substring_index", host, F.lit("."), -labels).alias("domain"), "host", "n", "k", "pages"
     ).checkpoint()
 
     # Laplace's rule for all pages: one half where there is no outcome at all.
     known = hosts.groupBy("all").agg(((F.sum("k") + 1) / (F.sum("n") + 2)).alias("mean"))
     for depth in range(1, len(LEVELS)):
         above, level = LEVELS[depth - 1], LEVELS[depth]
-        groups = hosts.groupBy(*LEVELS[: depth + 1][-2:]).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+        groups = hosts.groupBy(*LEVELS[: depth + 1][-2:]).agg(*[F.sum(c).alias(c) for c in ("n", "k", "pages")])
         weight = _prior_weight(groups, above).scalar()
         a = F.col("k") + weight * F.col("mean")
         b = F.col("n") - F.col("k") + weight * (1 - F.col("mean"))
-        posterior = groups.join(known, above).select(level, "n", a.alias("a"), b.alias("b"))
+        posterior = groups.join(known, above).select(level, "n", "pages", a.alias("a"), b.alias("b"))
         mean = F.col("a") / (F.col("a") + F.col("b"))
-        known = posterior.select(level, "n", mean.alias("mean"), F.sqrt(mean * (1 - mean) / (F.col("a") + F.col("b") + 1)).alias("deviation"))
+        known = posterior.select(level, "n", "pages", mean.alias("mean"), F.sqrt(mean * (1 - mean) / (F.col("a") + F.col("b") + 1)).alias("deviation"))
         if level != "host":
             known = known.select(level, "mean")
-    return known.select("host", F.col("n").alias("outcomes"), F.col("mean").alias("good_share"), "deviation")
+    return known.select("host", "pages", F.col("n").alias("outcomes"), F.col("mean").alias("good_share"), "deviation")
 
 
 def _prior_weight(groups: DataFrame, above: str) -> DataFrame:
@@ -170,7 +171,7 @@ def judge_pages(
     parts = pages.select(
         F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"), F.col(good_col).cast("int").alias("good")
     )
-    judged = parts.join(reputations(parts, long_suffixes), "host", "left")
+    judged = join_groups(parts, reputations(parts, long_suffixes).checkpoint(), "host", "pages", F.xxhash64(id_col), "left")
     found = matching_rule(F.col("host"), F.col("path"), rules)
     own = F.when(F.col("good_share") + deviations * F.col("deviation") < least_good, "block").otherwise("allow")
     return judged.withColumn("found", found).select(

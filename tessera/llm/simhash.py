@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tessera.llm.batches import map_identified
 from tessera.llm.components import components
+from tessera.llm.joins import join_groups
 from tessera.session import checkpoint_root
 
 HASH_SEED = 42
@@ -83,10 +84,10 @@ def near_duplicates(df: DataFrame, shingle: int = 3, id_col: str = "doc_id", tex
     """
     checkpoint_root(df.sparkSession)
     rows = fingerprints(df, shingle, id_col, text_col).checkpoint()
-    distinct = rows.groupBy("fp").agg(F.min("id").alias("least")).checkpoint()
+    distinct = rows.groupBy("fp").agg(F.min("id").alias("least"), F.count("*").alias("rows")).checkpoint()
     roots = components(close_pairs(distinct.select("fp")))
-    grouped = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
+    grouped = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "least", "rows", F.coalesce("root", "fp").alias("root"))
     least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    known = grouped.join(least, "root").select("fp", "component_id")
+    known = grouped.join(least, "root").select("fp", "rows", "component_id").checkpoint()
     text = F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint")
-    return rows.join(known, "fp").select(F.col("id").alias(id_col), text, "component_id")
+    return join_groups(rows, known, "fp", "rows", F.xxhash64("id")).select(F.col("id").alias(id_col), text, "component_id")

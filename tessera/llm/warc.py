@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.joins import join_groups
 from tessera.session import scratch_path
 
-#: Records of one archive file. Readers hold one file at a time.
-RECORDS_PER_FILE = 2000
+#: An archive file has up to ``FILE_PARTS`` parts, each of records of about ``PART_BYTES`` bytes in
+#: all. Readers hold one file at a time.
+FILE_PARTS, PART_BYTES = 8, 8 << 20
 
 #: Bytes of an archive that are decompressed in one step.
 _STEP = 1 << 18
@@ -37,18 +39,21 @@ def with_revisits(pages: DataFrame, id_col: str = "page_id", payload_col: str =
     Of equal payloads of at least ``least_bytes`` bytes, the page with the largest id holds the
     payload and ``refers_to`` is NULL; the others refer to it. A NULL payload counts as empty.
     Where the largest id repeats, each of its rows holds the payload; rows without an id refer to
-    one with an id.
+    one with an id. A column named ``refers_to`` is replaced.
     """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
-    rows = pages.withColumns({payload_col: payload, "content_key": F.when(F.octet_length(payload) >= least_bytes, F.sha2(payload, 256))})
+    whole = pages.select(F.struct(*[payload.alias(c) if c == payload_col else F.col(c) for c in pages.columns]).alias("page"))
+    own = F.col("page")[payload_col]
+    rows = whole.withColumn("content", F.when(F.octet_length(own) >= least_bytes, F.sha2(own, 256)))
     # Only payloads held more than once are joined back. They are written first, so that the join
     # is planned by their true size.
-    shared = rows.where("content_key IS NOT NULL").groupBy("content_key").agg(F.max(id_col).alias("holder"), F.count("*").alias("copies"))
+    shared = rows.where("content IS NOT NULL").groupBy("content").agg(F.max(F.col("page")[id_col]).alias("holder"), F.count("*").alias("copies"))
     folder = scratch_path(pages.sparkSession, "shared-payloads")
-    shared.where("copies > 1").select("content_key", "holder").write.parquet(folder)
-    joined = rows.join(pages.sparkSession.read.schema(shared.select("content_key", "holder").schema).parquet(folder), "content_key", "left")
-    refers_to = F.when(~F.col(id_col).eqNullSafe(F.col("holder")), F.col("holder"))
-    return joined.withColumn("refers_to", refers_to).drop("content_key", "holder")
+    shared.where("copies > 1").write.parquet(folder)
+    shared = pages.sparkSession.read.schema(shared.schema).parquet(folder)
+    joined = join_groups(rows, shared, "content", "copies", F.xxhash64(F.col("page")[id_col]), "left")
+    refers_to = F.when(~F.col("page")[id_col].eqNullSafe(F.col("holder")), F.col("holder")).alias("refers_to")
+    return joined.select(*[F.col("page")[c].alias(c) for c in pages.columns if c != "refers_to"], refers_to)
 
 
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
@@ -77,29 +82,33 @@ def record_id(page_id: int | None) -> str:
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html") -> None:
-    """Write pages (as ``with_revisits`` gives them) as archives of up to ``RECORDS_PER_FILE`` records.
+    """Write pages (as ``with_revisits`` gives them) as archives whose size does not follow that of the input.
 
     Spark's text sink writes the files, so they reach any store that Spark reaches and survive
     lost executors. It ends each row with a separator: here the zero byte in which a gzip member
     of less than 16 MB ends anyway. After a larger one follows an empty member to provide it.
     """
 
+    def part(members: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([b"".join(members)[:-1]], pa.binary())], ["members"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             written, size = [], 0
             for row in zip(*batch.columns, strict=True):
                 member = record_bytes(*(value.as_py() for value in row), date)
                 member += b"" if member[-1] == 0 else _EMPTY_MEMBER
-                written.append(member[:-1])
+                written.append(member)
                 size += len(member)
-                if size > _FLUSH:
-                    yield pa.record_batch([pa.array(written, pa.binary())], ["member"])
+                if size > PART_BYTES:
+                    yield part(written)
                     written, size = [], 0
-            yield pa.record_batch([pa.array(written, pa.binary())], ["member"])
+            if written:
+                yield part(written)
 
     columns = [F.col(id_col).cast("long"), F.col(url_col), F.col(payload_col).cast("binary"), F.col("refers_to").cast("long")]
-    members = pages.select(*columns).mapInArrow(run, "member binary")
-    members.select(F.col("member").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    members = pages.select(*columns).mapInArrow(run, "members binary")
+    members.select(F.col("members").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", FILE_PARTS).text(folder)
 
 
 def members(archive: bytes) -> Iterator[bytes]:

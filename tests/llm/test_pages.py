@@ -4,15 +4,20 @@ import hashlib
 
 import pytest
 
-from tessera.llm import host_reputation, queries, warc
+from tessera.llm import host_reputation, joins, queries, warc
 
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("block", "net/es/")]
 
 
+@pytest.fixture(autouse=True, params=[joins.TASK_ROWS, 2], ids=["small groups", "large groups"])
+def task_rows(request, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", request.param)
+
+
 def test_archives_return_every_payload_and_refer_copies_to_one(spark, tmp_path):
     long = "é" * 700
     rows = [(1, "http://a/ b", long), (2, None, long), (3, "x\r\ny", "short"), (4, "u", "short"), (5, "u", None), (None, "u", long)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages = spark.createDataFrame([(*row, "clash", "clash") for row in rows], "page_id long, url string, html string, holder string, content string")
     warc.write_archives(warc.with_revisits(pages), f"{tmp_path}/w", "2026-01-01T00:00:00Z")
     got = warc.read_archives(spark, f"{tmp_path}/w").collect()
     assert len(got) == 6 and all(r.intact for r in got)
@@ -56,3 +61,21 @@ def test_sites_below_a_shared_suffix_of_two_labels_are_judged_apart(spark, tmp_p
     spark.createDataFrame([(i, int(i >= 40)) for i in range(80)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     share = {r.host: r.good_share for r in queries.page_verdicts(spark, str(tmp_path)).collect()}
     assert share["new.bad.co.uk"] < 0.3 and share["new.good.co.uk"] > 0.7
+
+
+def test_no_pages(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id long, url string, html string, good int")
+    assert host_reputation.judge_pages(pages, RULES).collect() == []
+    warc.write_archives(warc.with_revisits(pages), f"{tmp_path}/w", "2026-01-01T00:00:00Z")
+    assert warc.read_archives(spark, f"{tmp_path}/w").collect() == []
+
+
+def test_the_posterior_of_one_level_follows_from_the_one_above(spark):
+    """Shares of hosts with a prior worth 2 outcomes, as no level has two groups whose outcomes differ."""
+    rows = [("a.x.org", 1)] * 3 + [("a.x.org", 0)] + [("a.x.org", None)]
+    got = host_reputation.reputations(spark.createDataFrame(rows, "host string, good int")).first()
+    share = (3 + 1) / (4 + 2)
+    for _ in ("suffix", "domain", "host"):
+        share = (3 + 2 * share) / (4 + 2)
+    assert (got.pages, got.outcomes) == (5, 4) and got.good_share == pytest.approx(share)
+    assert got.deviation == pytest.approx((share * (1 - share) / 7) ** 0.5)
