@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,25 +71,20 @@ def start_first_deliveries(
     repeats nothing. ``read_first_deliveries`` and ``read_deliveries`` read them.
     """
     out, spark, keys = output_dir.rstrip("/"), stream.sparkSession, list(keys)
+    new = stream.select(*keys).dropDuplicates(keys).withColumn("first", F.lit(1))
+    both = stream.withColumn("first", F.lit(0)).unionByName(new, allowMissingColumns=True)
 
-    def earliest(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(arrival_col)
-        places = rows.select(keys).append_column("_place", pa.array(range(len(rows)), pa.int64())).group_by(keys).aggregate([("_place", "min")])
-        return rows.take(places["_place_min"])
-
-    def added_up(rows: pa.Table) -> pa.Table:
-        return rows.group_by(keys).aggregate([("deliveries", "sum")]).rename_columns([*keys, "deliveries"])
-
-    first = _reduced_by(stream, keys, earliest).dropDuplicates(keys)
-    counts = _reduced(stream.select(*keys, F.lit(1).cast("long").alias("deliveries")), added_up)
-    both = first.withColumn("first", F.lit(1)).unionByName(counts.withColumn("first", F.lit(0)), allowMissingColumns=True)
+    rest = [c for c in stream.columns if c not in keys]
+    is_row = F.col("first") == 0
+    order = F.when(is_row, F.struct(F.col(arrival_col).isNull(), arrival_col))  # a NULL arrival comes last
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("first").parquet(f"{out}/batch_id={batch_id}")
+        found = batch.groupBy(*keys).agg(F.min_by(F.struct(*rest), order).alias("row"), F.count_if(is_row).alias("deliveries"), F.max("first").alias("first"))
+        rows = found.withColumn("row", F.when(F.col("first") == 1, F.col("row"))).select(*keys, "row.*", "deliveries", "first")
+        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    none = spark.createDataFrame([], both.drop("first").schema)
-    for kind in (0, 1):  # so that the folder can be read before the first batch
-        none.write.mode("overwrite").parquet(f"{out}/batch_id=-1/first={kind}")
+    none = spark.createDataFrame([], StructType([*stream.schema, StructField("deliveries", LongType()), StructField("first", IntegerType())]))
+    none.write.mode("overwrite").parquet(f"{out}/batch_id=-1")  # so that the folder can be read before the first batch
     with state_on_disk(spark):
         return _started(both.writeStream.foreachBatch(write), checkpoint_dir, available_now)
 
@@ -106,7 +101,7 @@ def read_first_deliveries(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
     """(keys..., deliveries): the number of rows of every message so far."""
-    return spark.read.parquet(output_dir).where("first = 0").groupBy(*keys).agg(F.sum("deliveries").alias("deliveries"))
+    return spark.read.parquet(output_dir).groupBy(*keys).agg(F.sum("deliveries").alias("deliveries"))
 
 
 def start_redeliveries(
