@@ -10,14 +10,12 @@ deliveries in order of arrival from one micro-batch to the next. A NULL key equa
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -42,26 +40,6 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], event_col: str, del
     return stream.withWatermark(event_col, delay).dropDuplicatesWithinWatermark(list(keys))
 
 
-def _reduced(rows: DataFrame, combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Reduce the rows of every partition of a micro-batch, holding no more than their reduced form."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = None
-        for batch in batches:
-            some = pa.table(batch.columns, batch.schema.names)
-            found = combine(some if found is None else pa.concat_tables([found, some]))
-            found = pa.table(found.columns, found.column_names)  # aggregation may mark columns as never NULL
-        if found is not None:
-            yield from found.combine_chunks().to_batches()
-
-    return rows.mapInArrow(run, StructType([StructField(f.name, f.dataType) for f in rows.schema]))
-
-
-def _reduced_by(rows: DataFrame, keys: list[str], combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """``_reduced`` for all rows with the same ``keys``; before they meet, so that no message gathers its copies."""
-    return _reduced(_reduced(rows, combine).repartition(*keys), combine)
-
-
 def start_first_deliveries(
     stream: DataFrame, keys: Sequence[str], arrival_col: str, output_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -110,27 +88,18 @@ def start_redeliveries(
     """Write every delivery of a message after its first one, when it comes: (keys..., arrival, first_arrival).
 
     Deliveries of a message that arrived at the same time are copies of one. The state of a message
-    is its first arrival and those of the latest micro-batch that held it. Each micro-batch writes a
-    folder of its own with overwrite, so a replayed batch repeats nothing.
+    is its first arrival. Each micro-batch writes a folder of its own with overwrite, so a replayed
+    batch repeats nothing.
     """
     out, spark, keys = output_dir.rstrip("/"), stream.sparkSession, list(keys)
-    times = stream.select(*keys, F.array(arrival_col).alias("arrivals"))
-
-    def gathered(rows: pa.Table) -> pa.Table:
-        lists = rows["arrivals"].combine_chunks()
-        each = rows.select(keys).take(pc.list_parent_indices(lists)).append_column("arrivals", lists.flatten())
-        return each.group_by(keys).aggregate([("arrivals", "distinct")]).rename_columns([*keys, "arrivals"])
-
-    batches = _reduced_by(times, keys, gathered).withColumn("seen", F.current_timestamp())  # one moment for each micro-batch
-    known = batches.groupBy(*keys).agg(
-        F.min(F.array_min("arrivals")).alias("first"), F.max_by("arrivals", F.struct(F.array_max("arrivals"), "seen")).alias("arrivals")
-    )
-
-    first_col = f"first_{arrival_col}"
-    arrival, same = F.col(arrival_col), [*keys, arrival_col]
+    arrival, first_col = F.col(arrival_col), f"first_{arrival_col}"
+    same = [*keys, arrival_col]
+    known = stream.groupBy(*keys).agg(F.min(arrival_col).alias(first_col))
+    both = stream.select(*same).unionByName(known, allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        later = batch.select(*keys, F.explode("arrivals").alias(arrival_col), F.col("first").alias(first_col)).where(arrival > F.col(first_col)).persist()
+        first = F.min(first_col).over(Window.partitionBy(*keys))
+        later = batch.groupBy(*same).agg(F.min(first_col).alias(first_col)).withColumn(first_col, first).where(arrival > F.col(first_col)).persist()
         try:
             # Only what arrived at the very moment that ended an earlier batch may have been written before.
             written = batch.sparkSession.read.parquet(out).where((F.col("batch_id") < batch_id) & (arrival >= F.lit(later.agg(F.min(arrival)).first()[0])))
@@ -142,7 +111,7 @@ def start_redeliveries(
     types = [*(stream.schema[k] for k in keys), StructField(arrival_col, stream.schema[arrival_col].dataType), StructField(first_col, stream.schema[arrival_col].dataType)]
     spark.createDataFrame([], StructType(types)).write.mode("overwrite").parquet(f"{out}/batch_id=-1")
     with state_on_disk(spark):
-        return _started(known.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, available_now)
+        return _started(both.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, available_now)
 
 
 def read_redeliveries(spark: SparkSession, output_dir: str) -> DataFrame:

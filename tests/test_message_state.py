@@ -109,3 +109,13 @@ def test_the_first_deliveries_of_a_batch_are_not_gathered_in_python(spark, feed,
     first = dedup.read_first_deliveries(spark, out).selectExpr("sub", "id", "unix_seconds(ts) AS ts").collect()
     assert {(r.sub, r.id, r.ts - int(T0.timestamp())) for r in first} == {("s", "a", 0), (None, "a", 1)}
     assert {tuple(r) for r in dedup.read_deliveries(spark, out, ["sub", "id"]).collect()} == {("s", "a", 3), (None, "a", 1)}
+
+
+def test_the_redeliveries_of_a_batch_are_not_gathered_in_python(spark, feed, tmp_path, monkeypatch):
+    """Made-up deliveries; the rows of a micro-batch must be able to spill to disk."""
+    monkeypatch.delattr(type(spark.range(1)), "mapInArrow")
+    out = str(tmp_path / "out")
+    feed.land([("s", "a", 0, 9), ("s", "a", 0, 2), ("s", "a", 0, 9), (None, "a", 0, 4)])
+    run_available(dedup.start_redeliveries(feed.stream(), ["sub", "id"], "arrival", out, str(tmp_path / "ckpt")), 120)
+    rows = dedup.read_redeliveries(spark, out).selectExpr("sub", "id", "unix_seconds(arrival) - unix_seconds(first_arrival) AS late").collect()
+    assert [tuple(r) for r in rows] == [("s", "a", 7)]
