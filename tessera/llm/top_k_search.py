@@ -1,9 +1,9 @@
 """Exact text search: the k best documents of a corpus for each query, ranked by BM25.
 
-Documents are indexed in shards, each an inverted index with the largest impact of every term in
-every block of documents. A query adds up these maxima to bound each block, and only reads the
-postings of blocks that can still hold one of its k best. Shards use statistics of the whole
-corpus, so merging their best documents gives the same ranks as one index would.
+Documents are indexed in shards. A shard scores many queries at once in single precision: frequent
+terms as a product of two matrices, the others by their postings. Only documents that can still be
+among a query's k best are then scored exactly. Shards use statistics of the whole corpus, so merging
+their best documents gives the same ranks as one index would.
 """
 
 from __future__ import annotations
@@ -23,8 +23,12 @@ from tessera.session import scratch_path
 
 #: Saturation of repeated terms and weight of a document's length in BM25.
 K1, B = 1.2, 0.75
-#: Documents of one block of a shard.
-BLOCK = 64
+#: A term in more than this share of a shard's documents is kept as a row of a matrix.
+OFTEN = 1 / 16
+#: Cells of a table by query and document, and postings that are scored exactly at once.
+CELLS = 1 << 22
+#: Queries that are scored at once at most.
+QUERIES = 128
 #: Characters of query text that are searched for in one pass over the index.
 QUERY_CHARS = 32 << 20
 #: Shards of one file of the index: a writer holds a file's rows in memory.
@@ -55,21 +59,16 @@ def build_index(df: DataFrame, mean_words: float, id_col: str, text_col: str) ->
 
     def work(rows: pa.RecordBatch, texts: pa.StringArray) -> pa.RecordBatch:
         doc, term, terms = terms_of(texts)
+        # In every shard, a document's terms are added up in the same order, so equal texts get equal scores.
+        order = pc.sort_indices(terms)
+        term, terms = np.argsort(order)[term], terms.take(order)
         pair, times = np.unique(term * np.int64(len(texts)) + doc, return_counts=True)
         term, doc = np.divmod(pair, max(1, len(texts)))
         length = np.bincount(doc, times, len(texts))
-        # Documents with the same leading word (so mostly of one language) and of like length are
-        # numbered together: the maxima of their blocks then say more.
-        leading = np.zeros(len(texts), np.int64)
-        by_times = np.argsort(times, kind="stable")
-        leading[doc[by_times]] = term[by_times]
-        order = np.lexsort((length, leading))
-        number = np.argsort(order)[doc]
         impact = times * (K1 + 1) / (times + K1 * (1 - B + B * length[doc] / mean_words))
-        by_term = np.lexsort((number, term))
         found = np.bincount(term, minlength=len(terms)).astype("<i4")
-        data = [b"\n".join(terms.cast(pa.binary()).to_pylist()), found, number[by_term].astype("<i4"), impact[by_term].astype("<f8")]
-        ids = pa.ListArray.from_arrays(pa.array([0, len(order)], pa.int32()), rows.column(0).take(pa.array(order)))
+        data = [b"\n".join(terms.cast(pa.binary()).to_pylist()), found, doc.astype("<i4"), impact.astype("<f8")]
+        ids = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), rows.column(0))
         return pa.RecordBatch.from_arrays([ids, *(pa.array([bytes(x)], pa.binary()) for x in data)], schema.names)
 
     return map_texts(df.select(F.col(id_col), F.col(text_col).alias("_text")), "_text", work, schema, slice_bytes=12 << 20)
@@ -77,47 +76,57 @@ def build_index(df: DataFrame, mean_words: float, id_col: str, text_col: str) ->
 
 @dataclass
 class Shard:
-    """Postings of one shard by term and document, and their maxima by term and block."""
+    """Postings of one shard, by term and by document."""
 
     terms: pa.StringArray
     docs: np.ndarray
     impacts: np.ndarray
-    first: np.ndarray  # of each entry (a term in a block), its first posting
-    entries: np.ndarray  # of each term, its first entry
-    blocks: np.ndarray
-    maxima: np.ndarray
-    size: int
+    starts: np.ndarray  # of each term, its first posting
+    often: np.ndarray  # the frequent terms
+    matrix: np.ndarray  # impacts of these by document
+    by_doc: np.ndarray  # term of every posting in order of documents
+    doc_impacts: np.ndarray
+    doc_starts: np.ndarray
 
     @classmethod
     def load(cls, size: int, terms: bytes, found: bytes, docs: bytes, impacts: bytes) -> Shard:
         docs, impacts, found = np.frombuffer(docs, "<i4"), np.frombuffer(impacts, "<f8"), np.frombuffer(found, "<i4")
-        term = np.repeat(np.arange(len(found)), found)
-        first = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(docs // BLOCK, prepend=-1))
-        maxima = np.maximum.reduceat(impacts, first) if len(first) else impacts
-        entries = np.searchsorted(term[first], np.arange(len(found) + 1))
-        return cls(pa.array(terms.decode().split("\n")), docs, impacts, np.append(first, len(docs)), entries, docs[first] // BLOCK, maxima, size)
-
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """The documents of the k best scores from ``least`` on (more where the last ones tie) and their scores."""
-        entry, which = runs(self.entries, terms)
-        block, weight = self.blocks[entry], weights[which]
-        bounds = np.bincount(block, weight * self.maxima[entry], -(-self.size // BLOCK)) * (1 + 1e-9)
-        order = np.argsort(-bounds)
-        found, scores, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
-        while at < len(order) and bounds[order[at]] > 0 and bounds[order[at]] >= least:
-            chosen = np.zeros(len(order), bool)
-            chosen[order[at : at + step]] = True
-            chosen &= bounds >= least
-            read = np.flatnonzero(chosen[block])
-            posting, of = runs(self.first, entry[read])
-            score = np.bincount(self.docs[posting], weight[read][of] * self.impacts[posting], self.size)
-            hit = np.flatnonzero((score > 0) & (score >= least))
-            found, scores = np.append(found, hit), np.append(scores, score[hit])
-            if len(scores) >= k:
-                least = max(least, np.partition(scores, -k)[-k])
-                found, scores = found[scores >= least], scores[scores >= least]
-            at, step = at + step, step * 8
-        return found, scores
+        starts = np.append(0, np.cumsum(found, dtype=np.int64))
+        often = np.flatnonzero(found > size * OFTEN)
+        matrix = np.zeros((len(often), size), np.float32)
+        posting, row = runs(starts, often)
+        matrix[row, docs[posting]] = impacts[posting]
+        order = np.argsort(docs, kind="stable")
+        by_doc = np.repeat(np.arange(len(found), dtype=np.int32), found)[order]
+        doc_starts = np.append(0, np.cumsum(np.bincount(docs, minlength=size)))
+        return cls(pa.array(terms.decode().split("\n")), docs, impacts, starts, often, matrix, by_doc, impacts[order], doc_starts)
+
+    def best(self, query: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, document, score) of at least the ``k`` best documents of each query that score ``least`` or more.
+
+        Queries are numbered as ``least``; each of their terms has a weight.
+        """
+        count, size = len(least), len(self.doc_starts) - 1
+        asked, column = np.unique(term, return_inverse=True)
+        columns = np.full(len(self.terms), len(asked))  # the last one is for terms of no query
+        columns[asked] = np.arange(len(asked))
+        weights = np.zeros((count, len(asked) + 1))
+        weights[query, column] = weight
+        scores = weights[:, columns[self.often]].astype(np.float32) @ self.matrix
+        rare = np.isin(term, self.often, invert=True)
+        posting, of = runs(self.starts, term[rare])
+        scores += np.bincount(self.docs[posting] + (query[rare] * size)[of], weight[rare][of] * self.impacts[posting], count * size).reshape(count, size)
+
+        bound = np.maximum(least, np.partition(scores, -k)[:, -k]) if size >= k else least
+        rounding = (len(self.often) + 4) * 2.0**-22
+        query, doc = np.nonzero((scores > 0) & (scores >= (bound * (1 - rounding))[:, None]))
+        score = np.zeros(len(doc))
+        ends = np.cumsum(self.doc_starts[doc + 1] - self.doc_starts[doc])
+        for some in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(ends // CELLS)) + 1):
+            posting, of = runs(self.doc_starts, doc[some])
+            score[some] = np.bincount(of, weights[query[some][of], columns[self.by_doc[posting]]] * self.doc_impacts[posting], len(some))
+        kept = score >= least[query]
+        return query[kept], doc[kept], score[kept]
 
 
 def search(df: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,32 +185,34 @@ def _search_block(index: DataFrame, queries: pa.Table, count: int, k: int, schem
     counts = index.select("terms", "found").mapInArrow(count_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     holding = np.zeros(len(terms))
     holding[counts["term"].to_numpy()] = counts["n"].to_numpy()
-    shared = context.broadcast((ids, np.searchsorted(text, np.arange(len(ids) + 1)), term, np.log1p((count - holding + 0.5) / (holding + 0.5))))
+    shared = context.broadcast((ids, np.searchsorted(text, np.arange(len(ids) + 1)), text, term, np.log1p((count - holding + 0.5) / (holding + 0.5))))
 
     def search_shards(batches):
         """What earlier shards of the task found bounds the search in later ones."""
-        ids, starts, term, weights = shared.value
+        ids, starts, text, term, weights = shared.value
         best, least = None, np.zeros(len(ids))
         for batch in batches:
             for row in range(batch.num_rows):
                 own = batch.column(0)[row].values
                 shard = Shard.load(len(own), *(column[row].as_py() for column in batch.columns[1:]))
                 place = pc.index_in(wanted.value, shard.terms).fill_null(-1).to_numpy()
-                queries, docs, scores = [], [], []
-                for query in range(len(ids)):
-                    chosen = term[starts[query] : starts[query + 1]]
-                    chosen = chosen[place[chosen] >= 0]
-                    found, score = shard.best(place[chosen], weights[chosen], k, least[query])
-                    queries.append(np.full(len(found), query))
-                    docs.append(found)
-                    scores.append(score)
-                if not sum(map(len, docs)):
+                results, step = [], max(1, min(QUERIES, CELLS // len(own)))
+                for first in range(0, len(ids), step):
+                    bounds = least[first : first + step]
+                    asked = slice(starts[first], starts[first + len(bounds)])
+                    known = place[term[asked]] >= 0
+                    chosen, query = term[asked][known], text[asked][known] - first
+                    query, doc, score = shard.best(query, place[chosen], weights[chosen], k, bounds)
+                    results.append((query + first, doc, score))
+                query, doc, score = map(np.concatenate, zip(*results, strict=True))
+                if not len(doc):
                     continue
-                found = pa.table({"item": np.concatenate(queries), "id": own.take(pa.array(np.concatenate(docs))), "score": np.concatenate(scores)})
+                found = pa.table({"item": query, "id": own.take(pa.array(doc)), "score": score})
                 best, rank = best_rows(found if best is None else pa.concat_tables([best, found]), k)
                 last = rank == k - 1
                 least[best["item"].to_numpy()[last]] = best["score"].to_numpy()[last]
         if best is not None:
             yield from best.set_column(0, "query_id", ids.take(best["item"].combine_chunks())).rename_columns(schema.names).to_batches()
 
-    return index.mapInArrow(search_shards, schema)
+    # Each task returns up to k rows for every query: as many tasks as cores, however many shards there are.
+    return index.coalesce(context.defaultParallelism).mapInArrow(search_shards, schema)

@@ -4,7 +4,10 @@ import math
 import random
 from collections import Counter
 
-from tessera.llm.top_k_search import _MARKS, B, K1, search
+import pyarrow as pa
+from pyspark.sql.types import StructType
+
+from tessera.llm.top_k_search import _MARKS, B, K1, _search_block, build_index, search
 
 
 def expected(rows, queries, k):
@@ -39,3 +42,20 @@ def test_search_finds_the_same_documents_as_scoring_all(spark):
 def test_search_over_no_documents(spark):
     df = spark.createDataFrame([], "doc_id long, text string, score int")
     assert search(df, df).collect() == []
+
+
+def test_rows_between_stages_do_not_grow_with_the_shards(spark):
+    df = spark.createDataFrame([(i, f"common w{i % 7}") for i in range(400)], "doc_id long, text string")
+    index = build_index(df.repartition(20), 2.0, "doc_id", "text").localCheckpoint()
+    queries = pa.table({"query_id": [1, 2], "text": ["common w1", "w2"]})
+    found = _search_block(index, queries, 400, 5, StructType.fromDDL("query_id long, doc_id long, score double"))
+    assert found.count() <= spark.sparkContext.defaultParallelism * 5 * 2
+
+
+def test_equal_texts_in_different_shards_tie(spark):
+    random.seed(5)
+    text = " ".join(f"w{random.randint(0, 99)}" for _ in range(300))
+    others = [(i, " ".join(f"w{random.randint(0, 199)}" for _ in range(50))) for i in range(100, 160)]
+    df = spark.createDataFrame([(i, text) for i in range(40)] + others, "doc_id long, text string").repartition(8)
+    got = search(df, df.where("doc_id = 7"), k=10).orderBy("rank").collect()
+    assert [r.doc_id for r in got] == list(range(10)) and len({r.score for r in got}) == 1
