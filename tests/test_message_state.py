@@ -119,3 +119,11 @@ def test_the_redeliveries_of_a_batch_are_not_gathered_in_python(spark, feed, tmp
     run_available(dedup.start_redeliveries(feed.stream(), ["sub", "id"], "arrival", out, str(tmp_path / "ckpt")), 120)
     rows = dedup.read_redeliveries(spark, out).selectExpr("sub", "id", "unix_seconds(arrival) - unix_seconds(first_arrival) AS late").collect()
     assert [tuple(r) for r in rows] == [("s", "a", 7)]
+
+
+def test_state_stores_share_bounded_memory_and_settings_return(spark):
+    name = "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage"
+    before = spark.conf.get(name, None)
+    with dedup.state_on_disk(spark):
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name, None) == before
