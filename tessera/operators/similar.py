@@ -29,13 +29,16 @@ def _shared_parts(names: DataFrame, distance: int) -> DataFrame:
     remains = names.where(F.length("name") <= short + distance).select(F.explode(left).alias("rest"), "name", "n")
 
     pairs = F.transform(F.sequence(F.lit(1), F.length("name") - 1), lambda i: F.substring(F.col("name"), i, F.lit(2)))
-    held = names.where(F.length("name") > short).select("name", "n", F.posexplode(pairs).alias("place", "pair"))
-    held = held.withColumn("again", F.row_number().over(Window.partitionBy("name", "pair").orderBy("place")))
+    # A digest stands for the name, as a long name would be repeated for each of its characters.
+    long = names.where(F.length("name") > short).withColumn("digest", F.sha2("name", 256))
+    held = long.select("digest", pairs.alias("pairs")).select("digest", F.posexplode("pairs").alias("place", "pair"))
+    held = held.withColumn("again", F.row_number().over(Window.partitionBy("digest", "pair").orderBy("place")))
     often = held.groupBy("pair").agg(F.count("*").alias("often"))
-    rarest = F.row_number().over(Window.partitionBy("name").orderBy("often", "pair", "again"))
+    rarest = F.row_number().over(Window.partitionBy("digest").orderBy("often", "pair", "again"))
     rare = held.join(often, "pair").withColumn("rarity", rarest).where(F.col("rarity") <= 2 * distance + 1)
+    rare = rare.select("digest", "pair").distinct().join(long, "digest")
     return remains.select(F.struct(F.lit("rest").alias("kind"), F.col("rest").alias("text")).alias("part"), "name", "n").union(
-        rare.select(F.struct(F.lit("pair"), "pair"), "name", "n").distinct()
+        rare.select(F.struct(F.lit("pair"), "pair"), "name", "n")
     )
 
 

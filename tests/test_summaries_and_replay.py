@@ -122,3 +122,9 @@ def test_jvm_aggregate_with_any_grouping(spark):
     assert sorted(map(tuple, lines.groupBy("g").agg(longest("line")).collect()), key=repr) == [(1, "aa bb"), (2, ""), (None, "zzz zz")]
     lines.createOrReplaceTempView("some_lines")
     assert spark.sql("SELECT longest_two(line) FROM some_lines").first()[0] == "zzz aa"
+
+
+def test_long_names_are_not_repeated_for_each_character(spark, capsys):
+    likely_names(spark.createDataFrame([("x" * 30, 1), ("y" * 30, 2)], "name string, n long")).explain()
+    windows = [line for line in capsys.readouterr().out.splitlines() if "Window [" in line]
+    assert windows and not any("name#" in line for line in windows)
