@@ -19,7 +19,7 @@ from tessera.operators.aggregate import count_globally, top_k, top_k_per_group,
 from tessera.operators.debug import debug_tap as tap
 from tessera.operators.tokens import TokenizerSpec, explode_tokens, token_counts
 from tessera.plans.tables import read_spread, read_table
-from tessera.session import scratch_path
+from tessera.session import scratch_path, shuffle_tasks
 
 TABLE = "corpus_lines"
 
@@ -122,14 +122,34 @@ def vocabulary_size_by_tokenizer(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+#: Lines of a file whose words are counted by one task, and tasks that share the words of a file.
+COUNT_BLOCK, WORD_SHARES = 10_000, 8
+
+
+def counts_per_file(spark: SparkSession, tables_dir: str, tokenizer: TokenizerSpec) -> DataFrame:
+    """(path, word, n): token frequencies per source file.
+
+    Words are counted in blocks of lines first, then the blocks of a file are added up, a share of
+    its words in each task. Both steps get more tasks as the table grows, so none has to hold more
+    words, and a long file is never one task's work.
+    """
+    scan = read_table(spark, tables_dir, TABLE, ["path", "line_no", "line"])
+    tasks = shuffle_tasks(scan)
+    lines = scan.select("path", F.floor(F.col("line_no") / COUNT_BLOCK).alias("block"), "line")
+    blocks = token_counts(lines.repartition(tasks, "path", "block"), tokenizer, keys=["path", "block"])
+    shares = blocks.select("path", F.pmod(F.xxhash64("word"), F.lit(WORD_SHARES)).alias("share"), "word", "n")
+    counts = shares.repartition(tasks, "path", "share").groupBy("path", "share", "word").agg(F.sum("n").alias("n"))
+    return counts.select("path", "word", "n")
+
+
 def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(path, word, n): space-token frequencies per source file."""
-    return token_counts(corpus(spark, tables_dir, ["path", "line"]), "space", keys=["path"])
+    return counts_per_file(spark, tables_dir, "space")
 
 
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(word, files, n): letter words with the number of files holding them and their total."""
-    per_file = token_counts(corpus(spark, tables_dir, ["path", "line"]), "letters", keys=["path"])
+    per_file = counts_per_file(spark, tables_dir, "letters")
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"), F.sum("n").alias("n"))
 
 
@@ -193,7 +213,7 @@ def top_words_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """(path, rank, word, n): the k most frequent letter words of every file."""
-    counts = token_counts(corpus(spark, tables_dir, ["path", "line"]), "letters", keys=["path"])
+    counts = counts_per_file(spark, tables_dir, "letters")
     return top_k_per_group(counts, ["path"], k, words_by_count()).select("path", "rank", "word", "n")
 
 
@@ -202,10 +222,9 @@ def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
 
     The score is n * ln(all files / files holding the word), to six decimals.
     """
-    lines = corpus(spark, tables_dir, ["path", "line"])
-    counts = token_counts(lines, "letters", keys=["path"])
+    counts = counts_per_file(spark, tables_dir, "letters")
     files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
-    all_files = lines.select(F.count_distinct("path")).scalar()
+    all_files = corpus(spark, tables_dir, ["path"]).select(F.count_distinct("path")).scalar()
     score = F.round(F.col("n") * F.log(all_files / F.col("files")), 6).alias("score")
     scored = counts.join(files, "word").select("path", "word", "n", "files", score)
     ranked = top_k_per_group(scored, ["path"], k, words_by_count(n="score"))

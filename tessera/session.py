@@ -73,3 +73,17 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+#: Shuffle tasks for every split of a scan, and the most of them that are worth their overhead.
+TASKS_PER_SPLIT, MOST_TASKS = 8, 4_000
+
+
+def shuffle_tasks(scan: DataFrame) -> int:
+    """A number of shuffle partitions that grows with ``scan``, so that the memory of one task does not.
+
+    A number given to ``repartition`` is kept, while Spark merges the partitions of its own
+    shuffles up to a size at which a hash table of short rows takes hundreds of megabytes.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return max(cores, min(TASKS_PER_SPLIT * scan.rdd.getNumPartitions(), MOST_TASKS))

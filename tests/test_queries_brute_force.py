@@ -4,8 +4,10 @@ import collections
 import os
 import unicodedata
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import regex
+from pyspark.sql import functions as F
 
 from tessera.functions.tokenize import WHITESPACE
 from tessera.plans import corpus, feed
@@ -97,3 +99,21 @@ def test_tokens_never_add_characters_on_real_lines(spark, small, odd):
             for line_id, toks in by_line.items():
                 assert [p for p, _ in sorted(toks)] == list(range(1, len(toks) + 1))
                 assert set("".join(t for _, t in sorted(toks))) <= lines[line_id]
+
+
+def test_words_per_file_are_shared_by_more_tasks_as_the_table_grows(spark, tmp_path):
+    rows = [(path, no, f"w{chr(97 + no % 26)} every {chr(97 + no // 26 % 26)}{chr(97 + no % 26)}{path}")
+            for path in "abcdefgh" for no in range(0, 60_000, 60)]
+    folder = tmp_path / "corpus_lines.parquet"
+    folder.mkdir()
+    for part in range(8):
+        some = rows[part::8]
+        table = pa.table({"line_id": range(part, len(rows), 8), "path": [r[0] for r in some],
+                          "line_no": [r[1] for r in some], "line": [r[2] for r in some]})
+        pq.write_table(table, folder / f"{part}.parquet")
+    expected = collections.Counter((path, word) for path, _, line in rows for word in line.split(" "))
+    counts = corpus.word_count_per_file(spark, str(tmp_path))
+    found = counts.withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.path, r.word): r.n for r in found} == expected and len(found) == len(expected)
+    held = collections.Counter(r.task for r in found)
+    assert max(held.values()) < len(found) / 4
