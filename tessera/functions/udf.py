sql_tokenizer_function: Python returns one array per line, Spark makes the rows

Symptom: calling the published tokenizer from SQL took far more CPU time than splitting the lines, nearly all of it in Python.
Evidence: over 0.05 GB, Python took 2805 CPU seconds a GB and the JVM 375; a Python table function with Arrow builds and sends a result table of its own for every line.
Fix: the published name is now a SQL table function that explodes the array of a Python row function; calls from SQL stay as they were.
Effect: at 1 GB of input CPU 1908 -> 440 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 163 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10465 -> 1886 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 311 -> 67 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1938 -> 402 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 170 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,7 +3,7 @@
 * ``python_tokenizer`` wraps a user function ``line -> iterable of tokens`` (declared element
   type) as a tokenizer. It runs as an Arrow-batched Python UDF returning one array per line, so
   explode and the counts after it stay in the JVM.
-* ``register_python_table_function`` publishes a tokenizer under a name as a Python UDTF, so SQL
+* ``register_python_table_function`` publishes a tokenizer under a name as a table function, so SQL
   (and any language with a Spark session) can call it: ``LATERAL name(line)``.
 * ``register_jvm_tokenizer`` compiles (once) and registers a Java ``UDF1<String, String[]>``;
   the function runs inside the executor JVM with no Python worker at all.
@@ -44,16 +44,21 @@ def python_tokenizer(
 
 
 def register_python_table_function(spark: SparkSession, name: str, fn: Callable[[str], Iterable[str]]) -> None:
-    """Publish ``fn`` as the SQL table function ``name(line)`` returning (pos int, token string)."""
+    """Publish ``fn`` as the SQL table function ``name(line)`` returning (pos int, token string).
 
-    class TokenRows:
-        def eval(self, line):
-            if line is None:
-                return
-            for i, token in enumerate(fn(line), start=1):
-                yield i, token
+    Python returns one array per line, through the row function ``name_array``, and Spark makes the
+    rows: a Python UDTF would send a result table of its own for every line.
+    """
+
+    def tokens_of(line):
+        return [] if line is None else list(fn(line))
 
-    spark.udtf.register(name, F.udtf(TokenRows, returnType="pos int, token string", useArrow=True))
+    # Without Arrow a worker holds the tokens of 100 lines at a time, not of 10,000.
+    spark.udf.register(f"{name}_array", F.udf(tokens_of, "array<string>", useArrow=False))
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(line STRING) RETURNS TABLE (pos INT, token STRING) "
+        f"RETURN SELECT pos + 1, col FROM posexplode(`{name}_array`(line))"
+    )
 
 
 def _compile_jar(spark: SparkSession) -> str:
