@@ -11,13 +11,12 @@ Each micro-batch (a static DataFrame in ``foreachBatch``):
    ``<state>/progress``);
 2. computes every row's watermark from that value and the rows of the batch that arrived
    earlier (``tessera.operators.lateness``), and drops late rows, counting them;
-3. counts the words of kept rows, together with what earlier batches left of the windows whose
-   end the new watermark has passed. These windows close: their totals are written once, as
-   ``word,n`` text under ``<output>/batch_id=<n>/window_start=<epoch s>`` and as Parquet under
-   ``<state>/closed``;
-4. leaves the counts of windows that stay open under ``<state>/open/end_hour=<h>/batch_id=<n>``
-   (h is the hour of the window end), so closing lists one folder per hour and reads only the
-   hours it closes, however many batches have run.
+3. adds the counts of kept rows to the open windows, under ``<state>/open/end_hour=<h>/
+   batch_id=<n>`` (h is the hour of the window end), so closing lists one folder per hour and
+   reads only the hours it closes, however many batches have run;
+4. closes the windows whose end the new watermark has passed: their totals are written once,
+   as ``word,n`` text under ``<output>/batch_id=<n>/window_start=<epoch s>`` and as Parquet under
+   ``<state>/closed``.
 
 Every write of batch n is keyed by n or by the windows it closes and overwrites, so a batch
 replayed after a failure produces the same files again. In a finite replay, an end-of-stream marker
@@ -69,21 +68,6 @@ def _open_hours(spark: SparkSession, folder: str) -> list[int]:
     )
 
 
-def _left_open(spark: SparkSession, folder: str, batch_id: int, old_mark: int | None, new_mark: int | None) -> DataFrame | None:
-    """What batches before ``batch_id`` counted in the windows that end after ``old_mark`` and up to ``new_mark``."""
-    if new_mark is None:
-        return None
-    low = None if old_mark is None else old_mark // HOUR_US
-    hours = [h for h in _open_hours(spark, folder) if (low is None or h >= low) and h <= new_mark // HOUR_US]
-    if not hours:
-        return None
-    counts = spark.read.option("basePath", folder).parquet(*[f"{folder}/{END_HOUR}={h}" for h in hours])
-    counts = counts.where((F.col("batch_id") < batch_id) & (F.col(WINDOW_END_US) <= new_mark))
-    if old_mark is not None:
-        counts = counts.where(F.col(WINDOW_END_US) > old_mark)
-    return counts.select(WINDOW_END_US, "word", "n")
-
-
 def start_arrival_word_count(
     stream: DataFrame,
     output_dir: str,
@@ -134,16 +118,26 @@ def start_arrival_word_count(
         )
         rows = rows.withColumn("_window_end", F.col("_event_us") - F.pmod("_event_us", F.lit(step_us)) + step_us)
         rows = rows.withColumn("_late", F.coalesce(F.col("_window_end") <= F.col("_watermark"), F.lit(False))).cache()
-        counts = None
         try:
-            # First of all, as a plan that uses a table several times before it is cached reads the batch each time.
-            arrived = base.agg(
-                F.max("_event_us").alias("batch_max"), F.count(F.lit(1)).alias("rows"),
-                F.min("_arrival_us").alias("first"), F.max("_arrival_us").alias("last"),
+            totals = rows.agg(
+                F.max("_event_us").alias("batch_max"), F.count_if("_late").alias("late_rows"), F.count(F.lit(1)).alias("rows"),
+                F.min("_arrival_us").alias("first"), F.max("_arrival_us").alias("last"), (F.max("_watermark") + delay_us).alias("mark"),
             ).first()
-            if last_arrival is not None and arrived["first"] is not None and arrived["first"] < last_arrival:
+            if last_arrival is not None and totals["first"] is not None and totals["first"] < last_arrival:
                 raise ValueError(f"batch {batch_id} holds rows that arrived before those of an earlier batch")
-            totals = rows.agg(F.count_if("_late").alias("late_rows"), (F.max("_watermark") + delay_us).alias("mark")).first()
+            if count_words:
+                kept = rows.where(~F.col("_late")).select(F.col("_window_end").alias(WINDOW_END_US), "_line")
+                words = explode_tokens(kept, tokenizer, "_line", keep=[WINDOW_END_US], token_col="word")
+                counts = words.groupBy(WINDOW_END_US, "word").agg(F.count(F.lit(1)).alias("n"))
+                counts = counts.withColumn(END_HOUR, F.floor(F.col(WINDOW_END_US) / HOUR_US)).withColumn(
+                    "batch_id", F.lit(batch_id)
+                )
+                (
+                    counts.write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy(END_HOUR, "batch_id")
+                    .parquet(f"{state}/open")
+                )
             if audit_cols:
                 late = rows.where("_late").select(
                     *audit_cols,
@@ -151,65 +145,53 @@ def start_arrival_word_count(
                     F.timestamp_micros("_watermark").alias("watermark"),
                 )
                 late.write.mode("overwrite").parquet(f"{state}/late/batch_id={batch_id}")
-
-            # More rows of the last arrival may follow, so only what came before it closes windows.
-            largest = lambda *values: max((v for v in values if v is not None), default=None)
-            latest = largest(before, arrived["batch_max"])
-            mark = latest if whole_arrivals else largest(old, totals["mark"])
-            spark.createDataFrame(
-                [(latest, largest(last_arrival, arrived["last"]), mark, totals["late_rows"], arrived["rows"])], PROGRESS_SCHEMA
-            ).write.mode("overwrite").parquet(f"{state}/progress/batch_id={batch_id}")
-            if not count_words:
-                return
-
-            old_mark = None if old is None else old - delay_us
-            new_mark = None if mark is None else mark - delay_us
-            kept = rows.where(~F.col("_late")).select(F.col("_window_end").alias(WINDOW_END_US), "_line")
-            words = explode_tokens(kept, tokenizer, "_line", keep=[WINDOW_END_US], token_col="word")
-            amounts = words.withColumn("n", F.lit(1).cast("bigint"))
-            left = _left_open(spark, f"{state}/open", batch_id, old_mark, new_mark)
-            if left is not None:
-                amounts = amounts.unionByName(left)
-            counts = amounts.groupBy(WINDOW_END_US, "word").agg(F.sum("n").alias("n")).cache()
-            closes = F.coalesce(F.col(WINDOW_END_US) <= F.lit(new_mark).cast("bigint"), F.lit(False))
-            if new_mark is not None:
-                closed = counts.where(closes).select(
-                    F.timestamp_micros(F.col(WINDOW_END_US) - step_us).alias("window_start"),
-                    F.timestamp_micros(F.col(WINDOW_END_US)).alias("window_end"),
-                    "word",
-                    "n",
-                    tf.csv_pair(F.col("word"), F.col("n")).alias("csv_line"),
-                )
-                closed.write.mode("overwrite").parquet(f"{state}/closed/batch_id={batch_id}")
-                # The counts are cached by now, so the rows needn't be kept while the files are written.
-                rows.unpersist()
-                base.unpersist()
-                write_files(closed, batch_id)
-            # Last, as Spark drops cached tables that were read from a folder when it writes to that folder.
+        finally:
+            rows.unpersist()
+            base.unpersist()
+
+        largest = lambda *values: max((v for v in values if v is not None), default=None)
+        mark = largest(before, totals["batch_max"]) if whole_arrivals else largest(old, totals["mark"])
+        spark.createDataFrame(
+            [(largest(before, totals["batch_max"]), largest(last_arrival, totals["last"]), mark, totals["late_rows"], totals["rows"])],
+            PROGRESS_SCHEMA,
+        ).write.mode("overwrite").parquet(f"{state}/progress/batch_id={batch_id}")
+
+        # More rows of the last arrival may follow, so only what came before it closes windows.
+        old_mark = None if old is None else old - delay_us
+        new_mark = None if mark is None else mark - delay_us
+        if new_mark is None or not count_words:
+            return
+        low = None if old_mark is None else old_mark // HOUR_US
+        hours = [h for h in _open_hours(spark, f"{state}/open") if (low is None or h >= low) and h <= new_mark // HOUR_US]
+        if not hours:
+            return
+        open_counts = spark.read.option("basePath", f"{state}/open").parquet(
+            *[f"{state}/open/{END_HOUR}={h}" for h in hours]
+        )
+        closing = open_counts.where(F.col(WINDOW_END_US) <= new_mark)
+        if old_mark is not None:
+            closing = closing.where(F.col(WINDOW_END_US) > old_mark)
+        closed = closing.groupBy(WINDOW_END_US, "word").agg(F.sum("n").cast("bigint").alias("n")).select(
+            F.timestamp_micros(F.col(WINDOW_END_US) - step_us).alias("window_start"),
+            F.timestamp_micros(F.col(WINDOW_END_US)).alias("window_end"),
+            "word",
+            "n",
+            tf.csv_pair(F.col("word"), F.col("n")).alias("csv_line"),
+        ).cache()
+        try:
+            closed.write.mode("overwrite").parquet(f"{state}/closed/batch_id={batch_id}")
+            if debug:
+                debug_tap(closed.select("window_start", "word", "n"), enabled=True).write.format("noop").mode(
+                    "overwrite").save()
             (
-                counts.where(~closes)
-                .withColumn(END_HOUR, F.floor(F.col(WINDOW_END_US) / HOUR_US))
-                .withColumn("batch_id", F.lit(batch_id))
+                closed.select("csv_line", F.unix_seconds("window_start").alias("window_start"))
+                .repartition("window_start")
                 .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(END_HOUR, "batch_id")
-                .parquet(f"{state}/open")
+                .partitionBy("window_start")
+                .text(f"{out}/batch_id={batch_id}")
             )
         finally:
-            for cached in (counts, rows, base):
-                if cached is not None:
-                    cached.unpersist()
-
-    def write_files(closed: DataFrame, batch_id: int) -> None:
-        if debug:
-            debug_tap(closed.select("window_start", "word", "n"), enabled=True).write.format("noop").mode("overwrite").save()
-        (
-            closed.select("csv_line", F.unix_seconds("window_start").alias("window_start"))
-            .repartition("window_start")
-            .write.mode("overwrite")
-            .partitionBy("window_start")
-            .text(f"{out}/batch_id={batch_id}")
-        )
+            closed.unpersist()
 
     spark = stream.sparkSession
     spark.createDataFrame([], CLOSED_SCHEMA).write.mode("overwrite").parquet(f"{state}/closed/batch_id=-1")
